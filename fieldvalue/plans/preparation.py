@@ -7,6 +7,8 @@ over the raw tables (as views named `plays`, `games`, ...), for testing.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldvalue import config
 from fieldvalue.operators import defense, features, labels, quality, selection, sequence
 from fieldvalue.operators import profiling
-from fieldvalue.sources import tables
+from fieldvalue.session import state_path
+from fieldvalue.sources import splits, tables
 
 # ---------------------------------------------------------------- SQL
 
@@ -146,6 +149,9 @@ PREPARE_FEATURES_SQL = f"""
 SELECT * EXCLUDE (raw_def_sr) FROM ({ELIGIBLE_FEATURE_ROWS_SQL})
 WHERE split IS NOT NULL AND {REQUIRED_NOT_NULL_SQL}"""
 
+SPLIT_ROUNDTRIP_SQL = f"""
+SELECT * FROM ({PREPARE_FEATURES_SQL}) WHERE split = 'validation'"""
+
 DROPPED_INCOMPLETE_ROWS_SQL = f"""
 SELECT season, game_id, play_id,
   list_sort(list_filter([{', '.join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in config.REQUIRED_COLUMNS)}],
@@ -297,6 +303,19 @@ def prepare_features(spark: SparkSession, base: str) -> DataFrame:
     return features.prepare_features(_plays(spark, base))
 
 
+def split_roundtrip(spark: SparkSession, base: str, split: str = "validation",
+                    path: str | None = None) -> DataFrame:
+    """Saves the feature table as three split partitions and reads one back.
+
+    The default folder is fixed per input folder, so a rerun replaces the
+    earlier splits instead of adding to them.
+    """
+    path = path or state_path(spark, "splits", hashlib.sha1(
+        os.path.normpath(base).encode()).hexdigest()[:16])
+    splits.write_splits(prepare_features(spark, base), path)
+    return splits.read_split(spark, path, split)
+
+
 def dropped_incomplete_rows(spark: SparkSession, base: str) -> DataFrame:
     return features.dropped_incomplete_rows(_plays(spark, base))
 

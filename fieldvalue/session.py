@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +22,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # A single-machine session has no shared storage to name; it keeps its
+        # state in a new folder of its own.
+        d = tempfile.mkdtemp(prefix="fieldvalue-state-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -30,3 +39,29 @@ def state_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder under the shared state folder."""
     return state_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers, once per application.
+
+    Jobs that run Python on executors (Arrow-batched model steps) pickle
+    functions by reference to this package, so executors need it on their
+    path; `addPyFile` distributes a zip of it with the application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="fieldvalue-lib-")
+    archive = os.path.join(folder, "fieldvalue.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)

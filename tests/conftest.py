@@ -94,4 +94,13 @@ def assert_same_rows(spark_df, con, sql: str):
     want = sorted(rows_of_sql(con, sql), key=sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
+
+
+def _close(a, b) -> bool:
+    """Equal, with floats allowed to differ in the last places summation order touches."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-8)
+    return a == b
