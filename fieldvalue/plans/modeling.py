@@ -285,6 +285,5 @@ def entry_team_leaderboard(spark: SparkSession, base: str, k: int = 32,
     model = fit(spark, base, params).model
     plays = tables.scan_seasons(spark, base, config.TEST_SEASONS)
     scored = score_rows(features.prepare_features(plays), model).select("game_id", "play_id", "ep_new")
-    scored = scored.persist()
     epa = attribution.play_epa(plays, scored, config.TEST_SEASON)
     return reports.team_leaderboard(attribution.analyze_competitive(epa), k)
