@@ -21,6 +21,7 @@ from fieldvalue.model import booster
 from fieldvalue.model.scorers import expected_points as score_rows
 from fieldvalue.operators import attribution, features, reports
 from fieldvalue.operators.scenarios import scenario_feature_rows
+from fieldvalue.plans.preparation import FEATURE_VECTORS_SQL
 from fieldvalue.session import fresh_path, state_path
 from fieldvalue.sources import splits as split_io
 from fieldvalue.sources import tables
@@ -85,6 +86,8 @@ def first_boosting_round_sql(vectors_sql: str) -> str:
     )
 
 
+FIRST_BOOSTING_ROUND_SQL = first_boosting_round_sql(FEATURE_VECTORS_SQL)
+
 # ---------------------------------------------------------------- model store
 
 def model_path(spark: SparkSession, base: str, params: config.BoostParams) -> str:

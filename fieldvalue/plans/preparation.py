@@ -166,6 +166,12 @@ ENCODE_LABELS_SQL = f"""
 SELECT game_id, play_id, split, label, {CLASS_INDEX_SQL} AS class_index
 FROM ({PREPARE_FEATURES_SQL})"""
 
+FEATURE_VECTORS_SQL = f"""
+SELECT game_id, play_id, split,
+       [{", ".join(f"CAST({f} AS DOUBLE)" for f in config.FEATURES)}] AS features,
+       {CLASS_INDEX_SQL} AS class_index
+FROM ({PREPARE_FEATURES_SQL})"""
+
 LABEL_DISTRIBUTION_SQL = f"""
 SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
 FROM ({PREPARE_FEATURES_SQL}) WHERE split = 'train' GROUP BY label"""
