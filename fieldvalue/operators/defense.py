@@ -65,3 +65,27 @@ def defense_season_success(plays: DataFrame) -> DataFrame:
         F.count_if(F.col("success")).alias("n_success"),
         F.when(n_known > 0, F.count_if(F.col("success")) / n_known).alias("success_rate"),
     )
+
+
+def defense_rate_stability(plays: DataFrame, split_week: int = 9,
+                           last_regular_week: int = 18) -> DataFrame:
+    """How well a defense's early-season success rate predicts its late-season rate.
+
+    Per season and defense, the rate allowed in regular-season weeks up to
+    `split_week` and in the weeks after it; per season, the Pearson correlation
+    of the two across defenses that played in both halves and their mean
+    absolute change. A high correlation means the rate is a trait of the
+    defense rather than noise, which is what using it as a model feature
+    assumes. Aggregates to one row per defense and half before correlating.
+    """
+    s = play_success(plays, keep=("week",)).where(F.col("week") <= last_regular_week)
+    half = F.when(F.col("week") <= split_week, F.lit("early")).otherwise(F.lit("late"))
+    per = s.groupBy("season", "defteam").agg(
+        F.avg(F.when(half == "early", F.col("success").cast("double"))).alias("early_rate"),
+        F.avg(F.when(half == "late", F.col("success").cast("double"))).alias("late_rate"),
+    ).where(F.col("early_rate").isNotNull() & F.col("late_rate").isNotNull())
+    return per.groupBy("season").agg(
+        F.count(F.lit(1)).alias("n_defenses"),
+        F.corr("early_rate", "late_rate").alias("rate_correlation"),
+        F.avg(F.abs(F.col("late_rate") - F.col("early_rate"))).alias("mean_abs_change"),
+    )

@@ -111,6 +111,21 @@ SELECT w.season, w.defteam, w.week,
           AND s.week < w.week) AS def_sr_week
 FROM w"""
 
+DEFENSE_RATE_STABILITY_SQL = f"""
+WITH s AS (
+  SELECT r.season, r.defteam, c.week, r.success::INT AS success
+  FROM ({PLAY_SUCCESS_ROWS_SQL}) r JOIN ({CURRENT_PLAYS_SQL}) c USING (game_id, play_id)
+  WHERE c.week <= 18
+), per AS (
+  SELECT season, defteam,
+         avg(CASE WHEN week <= 9 THEN success END) AS early_rate,
+         avg(CASE WHEN week > 9 THEN success END) AS late_rate
+  FROM s GROUP BY season, defteam
+)
+SELECT season, count(*) AS n_defenses, corr(early_rate, late_rate) AS rate_correlation,
+       avg(abs(late_rate - early_rate)) AS mean_abs_change
+FROM per WHERE early_rate IS NOT NULL AND late_rate IS NOT NULL GROUP BY season"""
+
 DEFENSE_SEASON_SUCCESS_SQL = f"""
 SELECT season, defteam, count(*) AS n_plays, count(*) FILTER (WHERE success) AS n_success,
        CASE WHEN count(success) > 0
@@ -295,6 +310,11 @@ def weekly_defensive_success_rate(spark: SparkSession, base: str) -> DataFrame:
     return defense.weekly_defensive_success_rate(tables.current_plays(spark, base))
 
 
+def defense_rate_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Per season, how well defenses' early success rates predict their late ones."""
+    return defense.defense_rate_stability(tables.current_plays(spark, base))
+
+
 def defense_season_success(spark: SparkSession, base: str) -> DataFrame:
     return defense.defense_season_success(_plays(spark, base))
 
