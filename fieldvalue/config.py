@@ -52,7 +52,7 @@ DEFAULT_DEF_SR = 0.5
 LOG_LOSS_FLOOR = 1e-15
 
 # Scoring override: points credited to the offense on a safety (kept as the
-# project credits it, although the defense scores them).
+# model credits it, although the defense scores them).
 SAFETY_OVERRIDE_POINTS = 2
 
 
@@ -70,7 +70,7 @@ class SplitPlan:
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Softmax boosted-tree parameters; the defaults are the project's model."""
+    """Softmax boosted-tree parameters; the defaults are the production model's."""
 
     num_rounds: int = 300
     learning_rate: float = 0.025
