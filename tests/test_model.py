@@ -95,3 +95,18 @@ def test_feature_importance_shares(spark, uninterrupted):
             assert abs(sum(r[col] for r in rows) - 1.0) < 1e-9
     assert {r["feature"] for r in rows} <= set(config.FEATURES)
     assert imp.where(F.col("feature").isNull()).count() == 0
+
+
+def test_state_partitions_follow_rows_and_cores():
+    assert booster.state_partitions(0, 8) == 1
+    assert booster.state_partitions(5_000, 8) == 1
+    assert booster.state_partitions(60_000, 8) == 4
+    assert booster.state_partitions(10 ** 9, 2_000) == 5_000
+    assert booster.state_partitions(10 ** 9, 8_000) == 8_000
+
+
+def test_partitioning_does_not_change_the_model(spark, sf001, uninterrupted, monkeypatch):
+    monkeypatch.setattr(booster, "MIN_ROWS_PER_TASK", 100)
+    spread = modeling.fit(spark, sf001, SMALL, path=fresh_path(spark, "test-spread"))
+    assert spread.history == uninterrupted.history
+    assert _val_probs(spark, sf001, spread.model) == _val_probs(spark, sf001, uninterrupted.model)
