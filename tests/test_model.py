@@ -110,3 +110,35 @@ def test_partitioning_does_not_change_the_model(spark, sf001, uninterrupted, mon
     spread = modeling.fit(spark, sf001, SMALL, path=fresh_path(spark, "test-spread"))
     assert spread.history == uninterrupted.history
     assert _val_probs(spark, sf001, spread.model) == _val_probs(spark, sf001, uninterrupted.model)
+
+
+def test_scored_rows_keep_keys_and_laws(spark, sf001, uninterrupted):
+    feats = modeling.feature_table(spark, sf001, config.VALIDATION_SEASONS + config.TEST_SEASONS)
+    scored = expected_points(feats, uninterrupted.model).select("game_id", "play_id", "probs", "ep_new")
+    rows = scored.collect()
+    keys = {(r["game_id"], r["play_id"]) for r in feats.select("game_id", "play_id").collect()}
+    assert {(r["game_id"], r["play_id"]) for r in rows} == keys and len(rows) == len(keys)
+    points = np.array(config.CLASS_POINTS, dtype=float)
+    for r in rows:
+        p = np.array(r["probs"])
+        assert p.min() >= 0 and p.max() <= 1 and abs(p.sum() - 1) <= 1e-6
+        assert abs(r["ep_new"] - p @ points) <= 1e-9 and -7 <= r["ep_new"] <= 7
+
+
+def test_model_sweep_has_one_row_per_state_and_yard_line(spark, sf001, uninterrupted):
+    import duckdb
+
+    from fieldvalue.operators.scenarios import scenario_sweep
+    from fieldvalue.sources import tables
+
+    states = tables.read_table(spark, sf001, "scenario_states")
+    first = scenario_sweep(states, uninterrupted.model).collect()
+    second = scenario_sweep(states, uninterrupted.model).collect()
+    want = duckdb.connect().execute(
+        f"SELECT count(*) FROM (SELECT DISTINCT state_id, y FROM "
+        f"(SELECT state_id, unnest(yardline_values) AS y FROM "
+        f"read_parquet('{sf001}/scenario_states.parquet')) WHERE y IS NOT NULL)").fetchone()[0]
+    assert len(first) == want
+    assert len({(r["state_id"], r["yardline_100"]) for r in first}) == want
+    assert all(-7 <= r["ep_new"] <= 7 for r in first)
+    assert sorted(first) == sorted(second)
