@@ -24,6 +24,7 @@ from fieldvalue.operators.scenarios import scenario_feature_rows
 from fieldvalue.plans.preparation import FEATURE_VECTORS_SQL
 from fieldvalue.session import fresh_path, state_path
 from fieldvalue.sources import splits as split_io
+from fieldvalue.sources import store
 from fieldvalue.sources import tables
 
 NEUTRAL_YARDLINES_AFTER_TRAINING = (5, 25, 50, 75, 95)
@@ -275,8 +276,15 @@ def first_round_splits(vectors: DataFrame, params: config.BoostParams) -> DataFr
 
 def resume_training(spark: SparkSession, base: str, stop_after: int = 10,
                     params: config.BoostParams = config.BoostParams()) -> DataFrame:
-    """Trains into a new folder, stops after `stop_after` rounds, resumes to the end."""
-    path = fresh_path(spark, "resumed-model")
+    """Trains, stops after `stop_after` rounds, and resumes to the end.
+
+    A resumed run gives exactly the uninterrupted model, so when no model is
+    saved for these inputs yet the run goes to the standard model folder and
+    later jobs reuse it; otherwise it trains in a new folder of its own.
+    """
+    path = model_path(spark, base, params)
+    if store.exists(spark, f"{path}/meta.json"):
+        path = fresh_path(spark, "resumed-model")
     fit(spark, base, params, path=path, stop_after=stop_after)
     result = fit(spark, base, params, path=path)
     return booster.history_frame(spark, result.history)

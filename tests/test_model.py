@@ -142,3 +142,11 @@ def test_model_sweep_has_one_row_per_state_and_yard_line(spark, sf001, uninterru
     assert len({(r["state_id"], r["yardline_100"]) for r in first}) == want
     assert all(-7 <= r["ep_new"] <= 7 for r in first)
     assert sorted(first) == sorted(second)
+
+
+def test_resume_training_history_matches_and_fills_the_model_folder(spark, sf001, uninterrupted):
+    params = SMALL
+    history = modeling.resume_training(spark, sf001, stop_after=2, params=params).collect()
+    assert [tuple(r) for r in history] == [tuple(h) for h in uninterrupted.history]
+    again = modeling.fit(spark, sf001, params)
+    assert again.history == uninterrupted.history
