@@ -139,6 +139,13 @@ SELECT posteam, week, n, sum_epa_new, sum_epa_new / n AS mean_epa_new,
 FROM w WINDOW t AS (PARTITION BY posteam ORDER BY week
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+HOME_ROAD_EPA_SQL = f"""
+SELECT a.posteam,
+       CASE WHEN a.posteam = g.home_team THEN 'home' WHEN a.posteam = g.away_team THEN 'road' END AS venue,
+       {_means()}
+FROM ({ANALYZE_TEST_SEASON_SQL}) a LEFT JOIN games g USING (game_id)
+WHERE a.epa_new IS NOT NULL GROUP BY 1, 2"""
+
 SITUATION_GRID_EPA_SQL = f"""
 SELECT down, CASE WHEN ydstogo BETWEEN 1 AND 3 THEN 'short' WHEN ydstogo BETWEEN 4 AND 7 THEN 'medium'
                   WHEN ydstogo >= 8 THEN 'long' ELSE 'other' END AS distance,
@@ -274,6 +281,17 @@ def team_weekly_epa(spark: SparkSession, base: str, scorer: Scorer | None = None
     return reports.team_weekly_epa(comp)
 
 
+def home_road_epa(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:
+    """Offense EPA per play at home and on the road in the test season.
+
+    The schedule has one row per game, so the join with it is small; adaptive
+    execution broadcasts it when its measured size allows.
+    """
+    games = tables.read_table(spark, base, "games").select("game_id", "home_team", "away_team")
+    comp = competitive_epa(spark, base, scorer).join(games, ["game_id"], "left")
+    return reports.home_road_epa(comp)
+
+
 def situation_grid_epa(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:
     return reports.situation_grid_epa(competitive_epa(spark, base, scorer))
 
