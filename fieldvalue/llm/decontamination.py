@@ -224,7 +224,7 @@ def _searcher(index, id_type: DataType):
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array([hit for part in _slices(texts) for hit in index.value.find(part)], hits)
 
-    return leaks
+    return leaks.asNondeterministic()  # else a filter on the result would search every text twice
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", id_col: str = "item_id",
