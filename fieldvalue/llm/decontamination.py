@@ -38,8 +38,8 @@ INDEX_ITEMS = 20_000
 K1, B = 1.2, 0.75
 #: Text bytes that are searched at once, which bounds a task's memory.
 BYTES_AT_ONCE = 1_000_000
-#: Up to so many cells, sums run over a dense table instead of sorted keys.
-DENSE_CELLS = 1 << 25
+#: Up to so many bytes, keys are looked up in a dense table instead of sorted.
+DENSE_BYTES = 1 << 25
 PUNCTUATION = ".,;:!?\"'()[]{}|<>*#%&-"
 HIT = "array<struct<item_id:{0},score:double,question_overlap:double,answer_overlap:double>>"
 
@@ -78,7 +78,7 @@ def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _distinct(keys: np.ndarray, size: int) -> np.ndarray:
     """The sorted different keys, all below `size`."""
-    if size > DENSE_CELLS:
+    if size > DENSE_BYTES:
         return np.unique(keys)
     seen = np.zeros(size, bool)
     seen[keys] = True
@@ -87,7 +87,7 @@ def _distinct(keys: np.ndarray, size: int) -> np.ndarray:
 
 def _sums(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The different keys, all below `size`, and the sum of each one's positive values."""
-    if size > DENSE_CELLS:
+    if 8 * size > DENSE_BYTES:
         different, place = np.unique(keys, return_inverse=True)
         return different, np.bincount(place, values, len(different))
     total = np.bincount(keys, values, size)
@@ -97,7 +97,7 @@ def _sums(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray,
 
 def _among(keys: np.ndarray, wanted: np.ndarray, size: int) -> np.ndarray:
     """Which keys, all below `size`, are wanted."""
-    if size > DENSE_CELLS:
+    if size > DENSE_BYTES:
         return np.isin(keys, wanted)
     marked = np.zeros(size, bool)
     marked[wanted] = True

@@ -8,6 +8,7 @@ The document labels thereby teach the sentence scores.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 #: Besides whole words, their beginnings of these lengths count, so that compounds of a known stem do.
 STEMS = (4, 6)
-STEPS, RATE, SPARSITY = 300, 0.1, 0.3
+STEPS, RATE, SPARSITY = 120, 0.1, 0.3
 
 
 def features(sentence: str) -> list[str]:
@@ -67,18 +68,20 @@ def fit(texts: list[str], toxic: list[int], steps: int = STEPS) -> SentenceModel
     """
     if len(set(toxic)) < 2:
         return SentenceModel(-20.0, {})
-    bags = [[features(s) for s in SENTENCE.findall(t)] for t in texts]
-    spread = Counter(w for bag in bags for w in set().union(*bag))
+    spread: Counter[str] = Counter()
+    for text in texts:
+        spread.update(set(features(text)))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in spread.items() if n > 1))}
-    words, sentences, owners = [], [], []
-    for doc, bag in enumerate(bags):
-        for sentence in bag:
-            ids = [vocabulary[w] for w in sentence if w in vocabulary]
+    del spread
+    flat, flat_sentences, flat_owners = array("i"), array("i"), array("i")  # compact, as this runs on the driver
+    for doc, text in enumerate(texts):
+        for sentence in SENTENCE.findall(text):
+            ids = [vocabulary[w] for w in features(sentence) if w in vocabulary]
             if ids:
-                words += ids
-                sentences += [len(owners)] * len(ids)
-                owners.append(doc)
-    words, sentences, owners = (np.array(x, np.int64) for x in (words, sentences, owners))
+                flat.extend(ids)
+                flat_sentences.extend([len(flat_owners)] * len(ids))
+                flat_owners.append(doc)
+    words, sentences, owners = (np.array(x, np.int32) for x in (flat, flat_sentences, flat_owners))
     y = np.array(toxic, float)
     share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
     weights, bias = np.zeros(len(vocabulary)), -5.0

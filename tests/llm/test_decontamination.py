@@ -41,7 +41,7 @@ def test_finds_planted_items_only(spark):
 
 @pytest.mark.parametrize("dense", [0, 1 << 25])
 def test_block_bounds_lose_nothing(monkeypatch, dense):
-    monkeypatch.setattr(dc, "DENSE_CELLS", dense)
+    monkeypatch.setattr(dc, "DENSE_BYTES", dense)
     items, texts, _ = make(2)
     index = dc.ItemIndex(items)
     words, _ = dc.words_of(pa.array(texts))
