@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -91,9 +90,16 @@ FIRST_BOOSTING_ROUND_SQL = first_boosting_round_sql(FEATURE_VECTORS_SQL)
 
 # ---------------------------------------------------------------- model store
 
-def model_path(spark: SparkSession, base: str, params: config.BoostParams) -> str:
-    """Where the model for these inputs and parameters lives in the shared folder."""
-    key = json.dumps({"input": os.path.normpath(base),
+def data_key(spark: SparkSession, base: str) -> str:
+    """Names the play deliveries in `base`; a new or corrected one changes it."""
+    stamps = tables.read_deliveries(spark, base).groupBy("game_id").agg(F.max("loaded_at").alias("at"))
+    row = stamps.agg(F.count("*"), F.sum(F.xxhash64("game_id", "at").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def model_path(spark: SparkSession, base: str, params: config.BoostParams, data: str | None = None) -> str:
+    """Where the model for these deliveries and parameters lives in the shared folder."""
+    key = json.dumps({"data": data or data_key(spark, base),
                       "params": {k: (list(v) if isinstance(v, tuple) else v)
                                  for k, v in asdict(params).items()}}, sort_keys=True)
     return state_path(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:16])
@@ -107,11 +113,12 @@ def feature_table(spark: SparkSession, base: str,
 def fit(spark: SparkSession, base: str, params: config.BoostParams = config.BoostParams(),
         path: str | None = None, stop_after: int | None = None) -> booster.TrainResult:
     """Trains (or resumes, or reloads) the model of the train and validation splits."""
-    path = path or model_path(spark, base, params)
+    data = data_key(spark, base)
+    path = path or model_path(spark, base, params, data)
     feats = feature_table(spark, base, config.TRAIN_SEASONS + config.VALIDATION_SEASONS)
     feats = feats.persist()
     try:
-        return booster.train(feats, path, params, stop_after)
+        return booster.train(feats, path, params, stop_after, data)
     finally:
         feats.unpersist()
 
