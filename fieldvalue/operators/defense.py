@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldvalue.functions.columns import is_success
-from fieldvalue.operators.selection import defense_plays
+from fieldvalue.operators.selection import defense_plays, is_defense_play
 from fieldvalue.operators.sequence import lagged_running_mean
 
 
@@ -33,6 +33,13 @@ def defensive_success_rate(plays: DataFrame) -> DataFrame:
     return rated.select("season", "game_id", "play_id", "defteam", "def_sr")
 
 
+def with_defensive_success_rate(plays: DataFrame) -> DataFrame:
+    """`plays` with `def_sr`, as `defensive_success_rate` gives it; null on plays that do not count."""
+    rated = lagged_running_mean(plays.withColumn("_succ", is_success().cast("int")), "_succ", ["season", "defteam"],
+                                "game_id", "play_id", "def_sr", among=is_defense_play())
+    return rated.drop("_succ")
+
+
 def weekly_defensive_success_rate(plays: DataFrame) -> DataFrame:
     """Rate each defense allowed in all earlier weeks of the season.
 

@@ -14,7 +14,7 @@ from fieldvalue.functions.columns import (
     live_play,
     split_of,
 )
-from fieldvalue.operators.defense import defensive_success_rate
+from fieldvalue.operators.defense import with_defensive_success_rate
 from fieldvalue.operators.labels import with_next_score_labels
 from fieldvalue.operators.selection import model_plays
 
@@ -25,13 +25,12 @@ def eligible_feature_rows(plays: DataFrame, plan: config.SplitPlan | None = None
 
     No row is dropped for missing values yet. With `impute`, a missing rate
     becomes the league-average default; punts and field goals never have a
-    rate of their own, so they always take it.
+    rate of their own, so they always take it. Labels and rates are windows
+    over the same plays, dealt once by game; nothing is joined back by play.
     """
-    labeled = with_next_score_labels(plays)
-    rows = model_plays(labeled).withColumns(feature_columns())
+    rated = with_defensive_success_rate(plays.repartition("game_id"))
+    rows = model_plays(with_next_score_labels(rated)).withColumns(feature_columns())
     rows = rows.withColumn("split", split_of("season", plan))
-    rates = defensive_success_rate(plays).select("game_id", "play_id", "def_sr")
-    rows = rows.join(rates, ["game_id", "play_id"], "left")
     if impute:
         rows = rows.withColumn("def_sr", F.coalesce(F.col("def_sr"), F.lit(config.DEFAULT_DEF_SR)))
     return rows.select(*schema.FEATURE_TABLE_COLUMNS)

@@ -6,16 +6,16 @@ pushes the null and range tests into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldvalue import config
 from fieldvalue.functions.columns import all_not_null, in_wp_band, live_play
 
 
-def defense_plays(plays: DataFrame) -> DataFrame:
-    """Competitive passes and runs that count toward a defense's success rate."""
-    return plays.where(
+def is_defense_play() -> Column:
+    """Whether a play counts toward a defense's success rate: a competitive pass or run."""
+    return (
         all_not_null(["down", "yards_gained", "defteam", "wp"])
         & in_wp_band()
         & F.col("play_type").isin(*config.SCRIMMAGE_TYPES)
@@ -23,6 +23,11 @@ def defense_plays(plays: DataFrame) -> DataFrame:
     )
 
 
+def defense_plays(plays: DataFrame) -> DataFrame:
+    """Competitive passes and runs that count toward a defense's success rate."""
+    return plays.where(is_defense_play())
+
+
 def model_plays(plays: DataFrame) -> DataFrame:
     """Competitive plays the expected-points model values: passes, runs, punts, field goals."""
     return plays.where(

@@ -34,11 +34,12 @@ def lead_next(df: DataFrame, cols: Sequence[str], by: Sequence[str], order: str,
 
 
 def lagged_running_mean(df: DataFrame, value: str, by: Sequence[str], chunk: str,
-                        order: str, name: str) -> DataFrame:
+                        order: str, name: str, among: Column | None = None) -> DataFrame:
     """Mean of `value` over all strictly earlier rows of the group.
 
     Order is (`chunk`, `order`). Null on a group's first row; a null value
-    makes the mean null on every later row of its group.
+    makes the mean null on every later row of its group. With `among`, only
+    rows that meet it count and get a mean; the others stay with a null.
 
     A group may be very large (one busy club's season), so the running sums
     are built in two levels instead of one window over the whole group:
@@ -47,23 +48,24 @@ def lagged_running_mean(df: DataFrame, value: str, by: Sequence[str], chunk: str
     sums and counts are carried, so the result does not depend on order of
     addition.
     """
-    v = F.col(value)
-    rows = df.withColumns({
-        "_v": v.cast("double"),
-        "_miss": v.isNull().cast("long"),
-    })
+    counted = F.lit(True) if among is None else F.coalesce(among, F.lit(False))
+    measures = {
+        "_v": F.when(counted, F.col(value).cast("double")),
+        "_miss": (counted & F.col(value).isNull()).cast("long"),
+        "_one": counted.cast("long"),
+    }
+    rows = df.withColumns(measures)
     chunk_key = [*by, chunk]
     within = (Window.partitionBy(*chunk_key).orderBy(order)
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumns({
         "_in_sum": F.coalesce(F.sum("_v").over(within), F.lit(0.0)),
-        "_in_n": F.count(F.lit(1)).over(within),
+        "_in_n": F.coalesce(F.sum("_one").over(within), F.lit(0)),
         "_in_miss": F.coalesce(F.sum("_miss").over(within), F.lit(0)),
     })
-    totals = df.withColumns({"_v": v.cast("double"), "_miss": v.isNull().cast("long")}) \
-        .groupBy(*chunk_key).agg(
+    totals = df.where(counted).withColumns(measures).groupBy(*chunk_key).agg(
             F.coalesce(F.sum("_v"), F.lit(0.0)).alias("_c_sum"),
-            F.count(F.lit(1)).alias("_c_n"),
+            F.sum("_one").alias("_c_n"),
             F.sum("_miss").alias("_c_miss"),
         )
     before = Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
@@ -77,8 +79,8 @@ def lagged_running_mean(df: DataFrame, value: str, by: Sequence[str], chunk: str
     n = F.col("_in_n") + F.coalesce(F.col("_p_n"), F.lit(0))
     miss = F.col("_in_miss") + F.coalesce(F.col("_p_miss"), F.lit(0))
     total = F.col("_in_sum") + F.coalesce(F.col("_p_sum"), F.lit(0.0))
-    out = out.withColumn(name, F.when((n > 0) & (miss == 0), total / n.cast("double")))
-    return out.drop("_v", "_miss", "_in_sum", "_in_n", "_in_miss", "_p_sum", "_p_n", "_p_miss")
+    out = out.withColumn(name, F.when((F.col("_one") == 1) & (n > 0) & (miss == 0), total / n.cast("double")))
+    return out.drop("_v", "_miss", "_one", "_in_sum", "_in_n", "_in_miss", "_p_sum", "_p_n", "_p_miss")
 
 
 def average_rank_desc(df: DataFrame, col: str, name: str) -> DataFrame:

@@ -223,7 +223,7 @@ def analyze_test_season(spark: SparkSession, base: str, scorer: Scorer | None =
     comp = competitive_epa(spark, base, scorer)
     path = out_path or fresh_path(spark, "competitive-plays")
     split_io.write_results(comp, path)
-    return split_io.read_results(spark, path).select(*attribution.PLAY_EPA_COLUMNS)
+    return split_io.read_results(spark, path, comp.schema)
 
 
 def second_and_short_plays(spark: SparkSession, base: str, team: str | None = None,

@@ -165,7 +165,7 @@ def score_plays(spark: SparkSession, base: str, seasons=config.VALIDATION_SEASON
     scored = score_rows(feats, model).select("game_id", "play_id", "season", "probs", "ep_new")
     path = out_path or fresh_path(spark, "scored-plays")
     split_io.write_scored(scored, path)
-    return split_io.read_results(spark, path).select("game_id", "play_id", "season", "probs", "ep_new")
+    return split_io.read_results(spark, path, scored.schema)
 
 
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:

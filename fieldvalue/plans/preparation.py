@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -264,8 +264,15 @@ FROM l WHERE prev_play_id IS NOT NULL
 # ---------------------------------------------------------------- jobs
 
 
-def _plays(spark: SparkSession, base: str, seasons: Iterable[int] = config.ALL_SEASONS) -> DataFrame:
-    return tables.scan_seasons(spark, base, seasons)
+def _plays(spark: SparkSession, base: str, seasons: Iterable[int] | None = None,
+           rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Current plays, of every season unless some are named; `rows` filters before repeats are removed."""
+    return tables.scan_seasons(spark, base, seasons, rows)
+
+
+def _feature_plays(spark: SparkSession, base: str) -> DataFrame:
+    """Current plays of the seasons that the splits cover."""
+    return tables.scan_seasons(spark, base, config.ALL_SEASONS)
 
 
 def scan_seasons(spark: SparkSession, base: str,
@@ -293,7 +300,7 @@ def next_score_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def defense_plays(spark: SparkSession, base: str) -> DataFrame:
-    return selection.defense_plays(_plays(spark, base)).select(
+    return _plays(spark, base, rows=selection.defense_plays).select(
         "season", "game_id", "play_id", "defteam", "down", "ydstogo", "yards_gained", "wp",
         "play_type")
 
@@ -320,13 +327,13 @@ def defense_season_success(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_plays(spark: SparkSession, base: str) -> DataFrame:
-    return selection.model_plays(_plays(spark, base)).select(
+    return _plays(spark, base, rows=selection.model_plays).select(
         "season", "game_id", "play_id", "posteam", "play_type", "down", "wp", "score_differential")
 
 
 def prepare_features(spark: SparkSession, base: str) -> DataFrame:
     """The labeled 20-feature table of all seasons, with its split."""
-    return features.prepare_features(_plays(spark, base))
+    return features.prepare_features(_feature_plays(spark, base))
 
 
 def split_roundtrip(spark: SparkSession, base: str, split: str = "validation",
@@ -363,14 +370,14 @@ def label_distribution_by_season(spark: SparkSession, base: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, base: str) -> DataFrame:
-    plays = _plays(spark, base)
+    plays = _feature_plays(spark, base)
     before = features.eligible_feature_rows(plays, impute=False)
     after = features.prepare_features(plays)
     return profiling.column_completeness(before, after)
 
 
 def split_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    plays = _plays(spark, base)
+    plays = _feature_plays(spark, base)
     return profiling.split_row_counts(plays, selection.model_plays(plays),
                                       features.prepare_features(plays))
 
@@ -380,13 +387,13 @@ def filter_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scrimmage_plays(spark: SparkSession, base: str, season: int = config.TEST_SEASON) -> DataFrame:
-    return selection.scrimmage_plays(_plays(spark, base, [season]), season).select(
+    return _plays(spark, base, [season], lambda df: selection.scrimmage_plays(df, season)).select(
         "season", "game_id", "play_id", "game_half", "posteam", "play_type", "down", "epa")
 
 
 def first_and_ten_plays(spark: SparkSession, base: str,
                         season: int = config.TEST_SEASON) -> DataFrame:
-    return selection.first_and_ten_plays(_plays(spark, base, [season]), season).select(
+    return _plays(spark, base, [season], lambda df: selection.first_and_ten_plays(df, season)).select(
         "season", "game_id", "play_id", "yardline_100", "play_type", "ep")
 
 

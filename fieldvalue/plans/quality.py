@@ -133,7 +133,7 @@ def approx_distinct_play_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_epa_quantiles_by_team(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.approx_epa_quantiles_by_team(tables.scan_seasons(spark, base))
+    return profiling.approx_epa_quantiles_by_team(tables.scan_seasons(spark, base, None))
 
 
 def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:

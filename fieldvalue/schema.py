@@ -90,3 +90,8 @@ FEATURE_TABLE_COLUMNS: tuple[str, ...] = (
     "posteam_timeouts_remaining", "defteam_timeouts_remaining", "score_differential",
     "seasons_since_2015", "is_pass", "is_run", "is_punt", "is_fg", "def_sr", "label",
 )
+
+FEATURE_TABLE = _struct([
+    (c, {"split": S, "game_id": S, "game_half": S, "posteam": S, "play_id": L, "def_sr": D}.get(c, I))
+    for c in FEATURE_TABLE_COLUMNS
+])

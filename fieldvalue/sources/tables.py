@@ -8,8 +8,8 @@ plays missing from that delivery are gone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +61,13 @@ def read_deliveries(spark: SparkSession, base: str,
     return df
 
 
-def current_state(deliveries: DataFrame, stamp_filter: Column | None = None) -> DataFrame:
+def current_state(deliveries: DataFrame, stamp_filter: Column | None = None,
+                  rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per game the rows of its latest delivery, exact repeats once, NaN wp as null.
 
+    `rows` may filter the rows of the latest deliveries. Repeats are copies, so filtering
+    before they are removed gives the same result, and its conditions reach the Parquet scan.
+
     The per-game latest stamp is a partial aggregate over two columns, so its
     input is pruned to `game_id, loaded_at` and pre-aggregated before the
     shuffle; adaptive execution broadcasts it when its measured size allows and
@@ -74,8 +78,10 @@ def current_state(deliveries: DataFrame, stamp_filter: Column | None = None) ->
         deliveries = deliveries.where(stamp_filter)
     latest = deliveries.groupBy("game_id").agg(F.max("loaded_at").alias("loaded_at"))
     current = deliveries.join(latest, ["game_id", "loaded_at"], "left_semi")
-    current = current.dropDuplicates(["game_id", "play_id"])
-    return current.withColumn("wp", nan_to_null("wp"))
+    current = current.withColumn("wp", nan_to_null("wp"))
+    if rows is not None:
+        current = rows(current)
+    return current.dropDuplicates(["game_id", "play_id"])
 
 
 def current_plays(spark: SparkSession, base: str,
@@ -86,16 +92,18 @@ def current_plays(spark: SparkSession, base: str,
 
 
 def scan_seasons(spark: SparkSession, base: str,
-                 seasons: Iterable[int] = config.ALL_SEASONS) -> DataFrame:
-    """Current plays of the listed seasons, in the column set every job reads."""
-    cur = current_state(read_deliveries(spark, base, seasons))
+                 seasons: Iterable[int] | None = config.ALL_SEASONS,
+                 rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Current plays of the listed seasons (None: all), in the column set every job reads."""
+    cur = current_state(read_deliveries(spark, base, seasons), rows=rows)
     return cur.select(*schema.SCAN_COLUMNS)
 
 
 def plays_as_of(spark: SparkSession, base: str,
                 as_of: datetime | str = "2025-12-01 00:00:00") -> DataFrame:
-    """The play table as it stood at `as_of` (UTC): later deliveries are ignored."""
-    ts = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
-    cur = current_state(read_deliveries(spark, base), F.col("loaded_at") <= ts)
+    """The play table as it stood at `as_of` (UTC unless it says otherwise): later deliveries are ignored."""
+    at = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    at = at if at.tzinfo else at.replace(tzinfo=UTC)
+    cur = current_state(read_deliveries(spark, base), F.col("loaded_at") <= F.lit(at))
     return cur.select("game_id", "play_id", "season", "posteam", "play_type",
                       "yards_gained", "epa", "loaded_at")
