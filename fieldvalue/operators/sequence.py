@@ -83,6 +83,29 @@ def lagged_running_mean(df: DataFrame, value: str, by: Sequence[str], chunk: str
     return out.drop("_v", "_miss", "_one", "_in_sum", "_in_n", "_in_miss", "_p_sum", "_p_n", "_p_miss")
 
 
+def running_totals(df: DataFrame, by: Sequence[str], order: str, columns: Sequence[str],
+                   ranges: int = 512) -> DataFrame:
+    """Adds `cum_c`, the sum of c up to each row's value of `order`, and `all_c`, the group's sum.
+
+    `order` is a number, different in each row of a group. A group is cut into equal ranges of it,
+    so that no task needs a whole group: sums within a range are added to those of earlier ranges.
+    """
+    span = df.groupBy(*by).agg(F.min(order).alias("_low"), F.max(order).alias("_high"))
+    width = F.when(F.col("_high") > F.col("_low"), F.col("_high") - F.col("_low"))
+    place = F.floor(F.coalesce((F.col(order) - F.col("_low")) / width, F.lit(0.0)) * (ranges - 1))
+    rows = df.join(span, list(by)).withColumn("_range", place).drop("_low", "_high")
+    whole = Window.partitionBy(*by)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*by, "_range").agg(*[F.sum(c).alias(c) for c in columns])
+    totals = totals.select(*by, "_range",
+                           *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in columns],
+                           *[F.sum(c).over(whole).alias(f"all_{c}") for c in columns])
+    inside = Window.partitionBy(*by, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.join(totals, [*by, "_range"]).withColumns(
+        {f"cum_{c}": F.col(f"_before_{c}") + F.sum(c).over(inside) for c in columns})
+    return out.drop("_range", *[f"_before_{c}" for c in columns])
+
+
 def average_rank_desc(df: DataFrame, col: str, name: str) -> DataFrame:
     """Rank largest first; tied values share the mean of their positions.
 

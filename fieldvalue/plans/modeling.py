@@ -20,6 +20,7 @@ from fieldvalue.model import booster
 from fieldvalue.model.scorers import expected_points as score_rows
 from fieldvalue.operators import attribution, features, reports
 from fieldvalue.operators.scenarios import scenario_feature_rows
+from fieldvalue.operators.sequence import running_totals
 from fieldvalue.plans.preparation import FEATURE_VECTORS_SQL
 from fieldvalue.session import fresh_path, state_path
 from fieldvalue.sources import splits as split_io
@@ -238,14 +239,10 @@ def first_round_splits(vectors: DataFrame, params: config.BoostParams) -> DataFr
     counts = long.groupBy("fi", "value").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col("class_index") == c).alias(f"n{c}") for c in range(k)])
-    run = Window.partitionBy("fi").orderBy("value").rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    whole = Window.partitionBy("fi")
-    df = counts.select(
-        "fi", "value",
-        F.sum("n").over(run).alias("cn"), F.sum("n").over(whole).alias("tn"),
-        F.array(*[F.sum(f"n{c}").over(run) for c in range(k)]).alias("cc"),
-        F.array(*[F.sum(f"n{c}").over(whole) for c in range(k)]).alias("tc"),
+    df = running_totals(counts, ["fi"], "value", ["n", *(f"n{c}" for c in range(k))]).select(
+        "fi", "value", F.col("cum_n").alias("cn"), F.col("all_n").alias("tn"),
+        F.array(*[F.col(f"cum_n{c}") for c in range(k)]).alias("cc"),
+        F.array(*[F.col(f"all_n{c}") for c in range(k)]).alias("tc"),
     )
     df = df.select("fi", "value", "cn", "tn", "cc", "tc",
                    F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cls"))

@@ -67,6 +67,10 @@ TEAMS = _struct([
     ("home_roof", S), ("founded", I),
 ])
 
+PLAY_DRIVES = _struct([("game_id", S), ("play_id", L), ("drive", I)])
+
+GAME_RESULTS = _struct([("game_id", S), ("home_score", I), ("away_score", I)])
+
 SCENARIO_STATES = _struct([
     ("state_id", L), ("note", S), ("season", I), ("half_seconds_remaining", I),
     ("down", I), ("ydstogo", I), ("home", I), ("roof", S),
@@ -79,6 +83,8 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "plays": PLAYS,
     "games": GAMES,
     "teams": TEAMS,
+    "play_drives": PLAY_DRIVES,
+    "game_results": GAME_RESULTS,
     "scenario_states": SCENARIO_STATES,
 }
 

@@ -93,10 +93,11 @@ def current_plays(spark: SparkSession, base: str,
 
 def scan_seasons(spark: SparkSession, base: str,
                  seasons: Iterable[int] | None = config.ALL_SEASONS,
-                 rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Current plays of the listed seasons (None: all), in the column set every job reads."""
+                 rows: Callable[[DataFrame], DataFrame] | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current plays of the listed seasons (None: all), in the column set every job reads, and `extra` ones."""
     cur = current_state(read_deliveries(spark, base, seasons), rows=rows)
-    return cur.select(*schema.SCAN_COLUMNS)
+    return cur.select(*schema.SCAN_COLUMNS, *extra)
 
 
 def plays_as_of(spark: SparkSession, base: str,

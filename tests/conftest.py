@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("plays", "games", "teams", "scenario_states")
+TABLES = ("plays", "games", "teams", "scenario_states", "play_drives", "game_results")
 
 
 def data_root() -> str:
