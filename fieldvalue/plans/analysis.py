@@ -8,12 +8,14 @@ report here has a SQL statement of the same result beside it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldvalue import config
 from fieldvalue.model.scorers import FieldPositionScorer, Scorer, expected_points as score_rows
 from fieldvalue.operators import attribution, features, reports, selection
 from fieldvalue.operators.scenarios import scenario_sweep as sweep
 from fieldvalue.plans.preparation import CURRENT_PLAYS_SQL, PREPARE_FEATURES_SQL
+from fieldvalue.session import reports_path
 from fieldvalue.sources import splits as split_io
 from fieldvalue.sources import tables
 
@@ -143,7 +145,8 @@ HOME_ROAD_EPA_SQL = f"""
 SELECT a.posteam,
        CASE WHEN a.posteam = g.home_team THEN 'home' WHEN a.posteam = g.away_team THEN 'road' END AS venue,
        {_means()}
-FROM ({ANALYZE_TEST_SEASON_SQL}) a LEFT JOIN games g USING (game_id)
+FROM ({ANALYZE_TEST_SEASON_SQL}) a
+JOIN (SELECT game_id, play_id, home_team, away_team FROM ({CURRENT_PLAYS_SQL})) g USING (game_id, play_id)
 WHERE a.epa_new IS NOT NULL GROUP BY 1, 2"""
 
 SITUATION_GRID_EPA_SQL = f"""
@@ -178,6 +181,8 @@ WHERE y IS NOT NULL"""
 
 # ---------------------------------------------------------------- jobs
 
+#: The club whose second-and-short plays the season report singles out.
+REPORT_TEAM = "HVN"
 SCORED_COLUMNS = ("game_id", "play_id", "season", "split", "probs", "ep_new")
 
 
@@ -216,14 +221,28 @@ def competitive_epa(spark: SparkSession, base: str, scorer: Scorer | None = None
 
 def analyze_test_season(spark: SparkSession, base: str, scorer: Scorer | None = None,
                         out_path: str | None = None) -> DataFrame:
-    """Writes the competitive plays of the test season with their new columns
-    (partitioned by season) and returns what was written, read back."""
-    from fieldvalue.session import fresh_path
+    """Saves the competitive plays of the test season with their new columns, partitioned by season.
 
-    comp = competitive_epa(spark, base, scorer)
-    path = out_path or fresh_path(spark, "competitive-plays")
-    split_io.write_results(comp, path)
-    return split_io.read_results(spark, path, comp.schema)
+    The season's reports are made from the saved plays: play counts, the leaderboard, second and
+    short by play type, zone and game state, for all clubs and for one, and the changes of rank.
+    """
+    folder = reports_path(spark, base, "season")
+    every = play_epa(spark, base, scorer).persist()
+    try:
+        comp = attribution.analyze_competitive(every)
+        path = out_path or f"{folder}/competitive_plays"
+        split_io.write_results(comp, path)
+        saved = split_io.read_results(spark, path, comp.schema)
+        counts = every.agg(F.count("*").alias("n_total")).crossJoin(saved.agg(F.count("*").alias("n_competitive")))
+        split_io.write_reports(folder, {
+            "play_counts": counts, "team_leaderboard": reports.team_leaderboard(saved), "rank_changes": reports.rank_changes(saved),
+            "second_and_short_by_play_type": reports.second_and_short_by_play_type(saved),
+            "second_and_short_by_zone": reports.second_and_short_by_zone(saved),
+            "second_and_short_by_game_state": reports.second_and_short_by_game_state(saved),
+            "team_second_and_short": reports.second_and_short_by_play_type(saved, REPORT_TEAM)})
+    finally:
+        every.unpersist()
+    return saved
 
 
 def second_and_short_plays(spark: SparkSession, base: str, team: str | None = None,
@@ -258,7 +277,7 @@ def second_and_short_by_game_state(spark: SparkSession, base: str,
     return reports.second_and_short_by_game_state(competitive_epa(spark, base, scorer))
 
 
-def team_second_and_short(spark: SparkSession, base: str, team: str = "HVN",
+def team_second_and_short(spark: SparkSession, base: str, team: str = REPORT_TEAM,
                           scorer: Scorer | None = None) -> DataFrame:
     return reports.second_and_short_by_play_type(competitive_epa(spark, base, scorer), team)
 
@@ -284,11 +303,9 @@ def team_weekly_epa(spark: SparkSession, base: str, scorer: Scorer | None = None
 def home_road_epa(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:
     """Offense EPA per play at home and on the road in the test season.
 
-    The schedule has one row per game, so the join with it is small; adaptive
-    execution broadcasts it when its measured size allows.
+    Plays name the home club themselves, so games that the schedule lacks count too.
     """
-    games = tables.read_table(spark, base, "games").select("game_id", "home_team", "away_team")
-    comp = competitive_epa(spark, base, scorer).join(games, ["game_id"], "left")
+    comp = _with_current(spark, base, competitive_epa(spark, base, scorer), ["home_team", "away_team"])
     return reports.home_road_epa(comp)
 
 

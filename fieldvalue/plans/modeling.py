@@ -22,7 +22,7 @@ from fieldvalue.operators import attribution, features, reports
 from fieldvalue.operators.scenarios import scenario_feature_rows
 from fieldvalue.operators.sequence import running_totals
 from fieldvalue.plans.preparation import FEATURE_VECTORS_SQL
-from fieldvalue.session import fresh_path, state_path
+from fieldvalue.session import fresh_path, reports_path, state_path
 from fieldvalue.sources import splits as split_io
 from fieldvalue.sources import store
 from fieldvalue.sources import tables
@@ -91,16 +91,9 @@ FIRST_BOOSTING_ROUND_SQL = first_boosting_round_sql(FEATURE_VECTORS_SQL)
 
 # ---------------------------------------------------------------- model store
 
-def data_key(spark: SparkSession, base: str) -> str:
-    """Names the play deliveries in `base`; a new or corrected one changes it."""
-    stamps = tables.read_deliveries(spark, base).groupBy("game_id").agg(F.max("loaded_at").alias("at"))
-    row = stamps.agg(F.count("*"), F.sum(F.xxhash64("game_id", "at").cast("decimal(38,0)"))).first()
-    return f"{row[0]}:{row[1]}"
-
-
 def model_path(spark: SparkSession, base: str, params: config.BoostParams, data: str | None = None) -> str:
     """Where the model for these deliveries and parameters lives in the shared folder."""
-    key = json.dumps({"data": data or data_key(spark, base),
+    key = json.dumps({"data": data or tables.data_key(spark, base),
                       "params": {k: (list(v) if isinstance(v, tuple) else v)
                                  for k, v in asdict(params).items()}}, sort_keys=True)
     return state_path(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:16])
@@ -114,7 +107,7 @@ def feature_table(spark: SparkSession, base: str,
 def fit(spark: SparkSession, base: str, params: config.BoostParams = config.BoostParams(),
         path: str | None = None, stop_after: int | None = None) -> booster.TrainResult:
     """Trains (or resumes, or reloads) the model of the train and validation splits."""
-    data = data_key(spark, base)
+    data = tables.data_key(spark, base)
     path = path or model_path(spark, base, params, data)
     feats = feature_table(spark, base, config.TRAIN_SEASONS + config.VALIDATION_SEASONS)
     feats = feats.persist()
@@ -135,6 +128,7 @@ def train_ep_model(spark: SparkSession, base: str,
                    params: config.BoostParams = config.BoostParams()) -> DataFrame:
     """Per-round train and validation log loss of the saved model's training run."""
     result = fit(spark, base, params)
+    split_io.write_reports(reports_path(spark, base, "training"), {"best_round": training_report(spark, result.model)})
     return booster.history_frame(spark, result.history)
 
 
@@ -142,7 +136,9 @@ def training_report(spark: SparkSession, model: booster.BoostedModel,
                     yardlines=NEUTRAL_YARDLINES_AFTER_TRAINING) -> DataFrame:
     """Best round, its validation loss and the neutral state's EP at a few yard lines."""
     rows = neutral_state_values(spark, model, yardlines)
-    return rows.withColumn("best_round", F.lit(model.meta.best_round))
+    best = model.meta.best_round
+    loss = next((v for r, _, v in model.meta.history if r == best), None)
+    return rows.withColumns({"best_round": F.lit(best), "val_mlogloss": F.lit(loss).cast("double")})
 
 
 def neutral_state_values(spark: SparkSession, model: booster.BoostedModel,

@@ -10,14 +10,19 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldvalue import config
 from fieldvalue.operators import defense, features, labels, quality, selection, sequence
 from fieldvalue.operators import profiling
-from fieldvalue.session import state_path
-from fieldvalue.sources import splits, tables
+from fieldvalue.session import reports_path, state_path
+from fieldvalue.sources import splits, store, tables
+
+#: Seasons whose feature tables are built side by side.
+SEASONS_AT_ONCE = 4
 
 # ---------------------------------------------------------------- SQL
 
@@ -336,6 +341,32 @@ def prepare_features(spark: SparkSession, base: str) -> DataFrame:
     return features.prepare_features(_feature_plays(spark, base))
 
 
+def build_feature_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Saves the feature table, a table per split, with its reports, and returns what was saved.
+
+    Seasons are finished one by one, a few at a time, so a stopped run goes on where it was. The
+    default folder belongs to the deliveries at hand; with new ones everything is built anew.
+    """
+    path = path or state_path(spark, "features", hashlib.sha1(tables.data_key(spark, base).encode()).hexdigest()[:16])
+    plan = config.SplitPlan()
+    todo = [(split, season) for split in splits.SPLIT_NAMES for season in getattr(plan, split)
+            if not store.exists(spark, f"{path}/{split}/season={season}/_SUCCESS")]
+
+    def build(item: tuple[str, int]) -> None:
+        split, season = item
+        splits.write_season(features.prepare_features(tables.scan_seasons(spark, base, [season])), path, split, season)
+
+    with ThreadPoolExecutor(SEASONS_AT_ONCE) as pool:
+        list(pool.map(build, todo))
+    saved = splits.read_seasons(spark, path)
+    train = splits.read_seasons(spark, path, ["train"])
+    splits.write_reports(reports_path(spark, base, "features"), {
+        "label_shares": profiling.label_distribution(train),
+        "def_sr_completeness": train.agg((100 * F.count("def_sr") / F.count("*")).alias("pct_known")),
+        "row_counts": saved.groupBy("split").count()})
+    return saved
+
+
 def split_roundtrip(spark: SparkSession, base: str, split: str = "validation",
                     path: str | None = None) -> DataFrame:
     """Saves the feature table as three split partitions and reads one back.

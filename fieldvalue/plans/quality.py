@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldvalue import schema
 from fieldvalue.operators import features, profiling, quality
 from fieldvalue.plans.preparation import CURRENT_PLAYS_SQL
+from fieldvalue.session import reports_path
 from fieldvalue.sources import tables
+from fieldvalue.sources.splits import write_reports
 
 # ---------------------------------------------------------------- SQL
 
@@ -110,6 +112,16 @@ def validate_plays(spark: SparkSession, base: str) -> DataFrame:
                                   tables.read_table(spark, base, "teams"))
 
 
+def quarantine_plays(spark: SparkSession, base: str) -> DataFrame:
+    """Saves failing rows with their reasons, the clean rows apart from them, and counts per reason."""
+    folder = reports_path(spark, base, "validation")
+    write_reports(folder, {"quarantined": validate_plays(spark, base)})
+    bad = spark.read.parquet(f"{folder}/quarantined")
+    write_reports(folder, {"clean_plays": quality.clean_deliveries(tables.read_deliveries(spark, base), bad),
+                           "reason_counts": quality.reason_counts(bad)})
+    return bad
+
+
 def duplicate_play_keys(spark: SparkSession, base: str) -> DataFrame:
     return quality.duplicate_play_keys(tables.read_deliveries(spark, base))
 

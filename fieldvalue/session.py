@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,6 +42,11 @@ def fresh_path(spark: SparkSession, prefix: str) -> str:
     return state_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+def reports_path(spark: SparkSession, base: str, job: str) -> str:
+    """Where a job keeps its reports about the input folder `base`; a rerun replaces them."""
+    return state_path(spark, "reports", hashlib.sha1(os.path.normpath(base).encode()).hexdigest()[:16], job)
+
+
 _shipped: set[str] = set()
 
 

@@ -8,6 +8,7 @@ plays missing from that delivery are gone.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
@@ -61,6 +62,13 @@ def read_deliveries(spark: SparkSession, base: str,
     return df
 
 
+def data_key(spark: SparkSession, base: str) -> str:
+    """Names the play deliveries in `base`; a new or corrected one changes it."""
+    stamps = read_deliveries(spark, base).groupBy("game_id").agg(F.max("loaded_at").alias("at"), F.count("*").alias("n"))
+    row = stamps.agg(F.sum("n"), F.sum(F.xxhash64("game_id", "at").cast("decimal(38,0)"))).first()
+    return f"{posixpath.normpath(base)}:{row[0]}:{row[1]}"
+
+
 def current_state(deliveries: DataFrame, stamp_filter: Column | None = None,
                   rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per game the rows of its latest delivery, exact repeats once, NaN wp as null.
