@@ -157,7 +157,8 @@ def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float],
     ends = cut(last.join(fitting, ["tag", "block"], "left").select(
         "tag", F.col("block").alias("last_block"), "to_key", (F.col("rest") - F.coalesce("upto", "before")).alias("gap")))
     # What is still missing there is made up by the one other document that comes closest to it.
-    unused = rows.join(ends, "tag").filter(
+    few = F.broadcast(ends) if sources <= MAX_BROADCAST_SOURCES else ends  # one row for each source
+    unused = rows.join(few, "tag").filter(
         (F.col("block") > F.col("last_block")) | ((F.col("block") == F.col("last_block")) & (F.col("key") > F.coalesce("to_key", F.lit(FIRST_KEY)))))
     filler = unused.filter(F.abs(F.col("gap") - F.col("size")) < F.col("gap")).groupBy("tag").agg(
         F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), "key", "block")).alias("f"))
