@@ -30,13 +30,13 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 #: Besides whole words, their beginnings of these lengths count, so that compounds of a known stem do.
 STEMS = (4, 6)
-STEPS, RATE, SPARSITY = 120, 0.1, 0.3
+STEPS, RATE, SPARSITY = 200, 0.1, 0.6
 
 
 def features(sentence: str) -> list[str]:
-    """The words of a sentence and the stems of longer ones, repeats included."""
-    words = WORD.findall(sentence.lower())
-    return words + [w[:n] + "-" for n in STEMS for w in words if len(w) > n]
+    """The different words of a sentence and the stems of longer ones; repeating a word proves nothing more."""
+    words = list(dict.fromkeys(WORD.findall(sentence.lower())))
+    return words + list(dict.fromkeys(w[:n] + "-" for n in STEMS for w in words if len(w) > n))
 
 
 @dataclass
