@@ -122,33 +122,31 @@ def shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select("first", "quotas")
 
 
-def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float], share: float = 1.0,
-         max_repeats: float = 2.0, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
-         source_col: str = "source", out_col: str = "mix") -> DataFrame:
-    """`docs` with `out_col`: a struct of size, source_size, target and the `draws` of each row.
+def _block_plan(rows: DataFrame, weights: Sequence[float] | Mapping[str | None, float], share: float,
+                max_repeats: float) -> DataFrame:
+    """Each block with its place in its source, and how much of that source the mix takes.
 
-    Sizes count words. Each draw is one use of the document, with its shard and a place in it.
-    A null source is a source; null and empty texts have size 0 and may be drawn, which adds
-    nothing. Rows that repeat an id are drawn together. An empty table gives an empty result.
-    The same rows and seed give the same draws.
+    A source is taken whole `passes` times; `rest` are the words that a last pass still takes, from
+    the first block on. `before` and `upto` are the source's words before a block and with it.
     """
-    size = F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long")
-    rows = cut(docs.select(F.col(source_col).cast("string").alias("source"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"), size.alias("size"))
-               .withColumn("tag", _source_tag(F.col("source"))))
-    count, sources = rows.groupBy("tag").agg(F.count("*").alias("n")).agg(F.sum("n"), F.count("*")).first()
-    slots = max(1, min(MAX_BLOCKS, (count or 0) // BLOCK_DOCS) // max(1, sources))
-    block = F.pmod(F.col("key"), F.lit(slots))
-    rows = rows.withColumn("block", block)
     blocks = cut(rows.groupBy("tag", "source", "block").agg(F.sum("size").alias("words")))
-    targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_repeats)
-    targets = targets.withColumn("tag", _source_tag(F.col("source"))).drop("source").withColumn(
-        "passes", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0).cast("int")).withColumn(
-        "rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size")))
+    sizes = blocks.groupBy("source").agg(F.sum("words").alias("source_size"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
+    targets = (source_targets(sizes, weights, share, max_repeats)
+               .withColumn("tag", _source_tag(F.col("source"))).drop("source")
+               .withColumn("passes", whole.cast("int"))
+               .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("source_size"))))
     order = Window.partitionBy("tag").orderBy("block")
-    plan = cut(blocks.drop("source").join(targets, "tag").withColumn("upto", F.sum("words").over(order)).withColumn(
-        "before", F.col("upto") - F.col("words")))
+    return cut(blocks.drop("source").join(targets, "tag")
+               .withColumn("upto", F.sum("words").over(order)).withColumn("before", F.col("upto") - F.col("words")))
+
+
+def _last_documents(rows: DataFrame, plan: DataFrame, few_sources: bool) -> tuple[DataFrame, DataFrame]:
+    """How the last pass ends inside a block: the key range it takes there, and one document to fill up.
 
-    # The last pass ends inside one block of each source: take its first documents that fit.
+    It takes the block's first documents that fit. What is still missing then is made up by the one
+    other document of the source that comes closest to it.
+    """
     last = plan.filter((F.col("before") < F.col("rest")) & (F.col("upto") > F.col("rest"))).select("tag", "block", "before", "rest")
     inside = rows.join(last, ["tag", "block"]).withColumn(
         "upto", F.col("before") + F.sum("size").over(Window.partitionBy("tag").orderBy("key")))
@@ -156,48 +154,77 @@ def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float],
         F.max("key").alias("to_key"), F.max("upto").alias("upto"))
     ends = cut(last.join(fitting, ["tag", "block"], "left").select(
         "tag", F.col("block").alias("last_block"), "to_key", (F.col("rest") - F.coalesce("upto", "before")).alias("gap")))
-    # What is still missing there is made up by the one other document that comes closest to it.
-    few = F.broadcast(ends) if sources <= MAX_BROADCAST_SOURCES else ends  # one row for each source
-    unused = rows.join(few, "tag").filter(
-        (F.col("block") > F.col("last_block")) | ((F.col("block") == F.col("last_block")) & (F.col("key") > F.coalesce("to_key", F.lit(FIRST_KEY)))))
-    filler = unused.filter(F.abs(F.col("gap") - F.col("size")) < F.col("gap")).groupBy("tag").agg(
-        F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), "key", "block")).alias("f"))
-
-    whole = F.struct(F.lit(FIRST_KEY).alias("from_key"), F.lit(LAST_KEY).alias("to_key"))
-    full = plan.filter("passes > 0").select("tag", "block", F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("pass"), whole.alias("keys"))
-    part = plan.filter(F.col("upto") <= F.col("rest")).select("tag", "block", F.lit(0).alias("pass"), whole.alias("keys"))
-    end = ends.filter("to_key IS NOT NULL").select("tag", F.col("last_block").alias("block"), F.lit(0).alias("pass"),
-                                                   F.struct(F.lit(FIRST_KEY).alias("from_key"), "to_key").alias("keys"))
-    extra = filler.select("tag", F.col("f.block").alias("block"), F.lit(-1).alias("pass"),
-                          F.struct(F.col("f.key").alias("from_key"), F.col("f.key").alias("to_key")).alias("keys"))
-    takes = full.unionByName(part).unionByName(end).unionByName(extra).withColumn("nth", F.row_number().over(
-        Window.partitionBy("tag").orderBy(F.xxhash64(F.lit(seed), "tag", "block", "pass"), "block", "pass")))
-    takes = cut(takes)
-
-    words = plan.groupBy("tag").agg(F.first("target").alias("t")).agg(F.sum("t")).first()[0] or 0
-    shards = max(1, min(MAX_SHARDS, math.ceil(words / SHARD_WORDS)))
+    unused = rows.join(F.broadcast(ends) if few_sources else ends, "tag").filter(  # one row for each source
+        (F.col("block") > F.col("last_block"))
+        | ((F.col("block") == F.col("last_block")) & (F.col("key") > F.coalesce("to_key", F.lit(FIRST_KEY)))))
+    miss = F.abs(F.col("gap") - F.col("size"))
+    filler = unused.filter(miss < F.col("gap")).groupBy("tag").agg(F.min(F.struct(miss.alias("miss"), "key", "block")).alias("f"))
+    return ends.filter("to_key IS NOT NULL"), filler
+
+
+def _takes(plan: DataFrame, ends: DataFrame, filler: DataFrame, seed: int) -> DataFrame:
+    """One row for each use of a block (tag, block, pass, keys), numbered by `nth` in a random order per source."""
+    def use(number: Column, from_key: Column, to_key: Column) -> list[Column]:
+        return [number.alias("pass"), F.struct(from_key.alias("from_key"), to_key.alias("to_key")).alias("keys")]
+
+    first, last = F.lit(FIRST_KEY), F.lit(LAST_KEY)
+    whole = plan.filter("passes > 0").select("tag", "block", *use(F.explode(F.sequence(F.lit(1), F.col("passes"))), first, last))
+    part = plan.filter(F.col("upto") <= F.col("rest")).select("tag", "block", *use(F.lit(0), first, last))
+    end = ends.select("tag", F.col("last_block").alias("block"), *use(F.lit(0), first, F.col("to_key")))
+    extra = filler.select("tag", F.col("f.block").alias("block"), *use(F.lit(-1), F.col("f.key"), F.col("f.key")))
+    order = Window.partitionBy("tag").orderBy(F.xxhash64(F.lit(seed), "tag", "block", "pass"), "block", "pass")
+    return cut(whole.unionByName(part).unionByName(end).unionByName(extra).withColumn("nth", F.row_number().over(order)))
+
+
+def _deal(takes: DataFrame, shards: int, seed: int) -> DataFrame:
+    """`takes` with the shard that each one goes to: every shard gets a run of each source's permuted blocks."""
     counts = takes.groupBy("tag").agg(F.count("*").alias("n"))
     listed = counts.agg(F.array_sort(F.collect_list(F.struct("tag", "n"))).alias("l")).filter(F.size("l") > 0)
-    deal = shard_quotas(listed.select(F.col("l.n").alias("quotas")), shards, seed).select(
-        F.col("first").alias("shard"), F.posexplode("quotas").alias("i", "n")).join(
+    quotas = shard_quotas(listed.select(F.col("l.n").alias("quotas")), shards, seed)
+    deal = quotas.select(F.col("first").alias("shard"), F.posexplode("quotas").alias("i", "n")).join(
         listed.select(F.posexplode("l.tag").alias("i", "tag")), "i").filter("n > 0")
     runs = deal.withColumn("upto", F.sum("n").over(Window.partitionBy("tag").orderBy("shard")))
-    dealt = takes.join(runs.select("tag", "shard", F.explode(F.expr("sequence(upto - n + 1, upto)")).alias("nth")), ["tag", "nth"])
-
-    placed = plan.select("tag", "block", "source_size", "target").join(
-        dealt.groupBy("tag", "block").agg(F.collect_list(F.struct("shard", "pass", "keys")).alias("takes")), ["tag", "block"], "left")
-    tag, blk, key, plan_col = (free_name(docs, n) for n in ("mix_tag", "mix_block", "mix_key", "mix_plan"))
-    placed = cut(placed.select(F.col("tag").alias(tag), F.col("block").alias(blk),
-                               F.struct("source_size", "target", F.coalesce("takes", F.array()).alias("takes")).alias(plan_col)))
-    if sources <= MAX_BROADCAST_SOURCES:  # then there are at most MAX_BLOCKS rows
+    return takes.join(runs.select("tag", "shard", F.explode(F.expr("sequence(upto - n + 1, upto)")).alias("nth")), ["tag", "nth"])
+
+
+def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float], share: float = 1.0,
+         max_repeats: float = 2.0, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
+         source_col: str = "source", out_col: str = "mix") -> DataFrame:
+    """`docs` with `out_col`: a struct of size, source_size, target and the `draws` of each row.
+
+    Sizes count words. Each draw is one use of the document, with its shard and a place in it.
+    A null source is a source; null and empty texts have size 0 and may be drawn, which adds
+    nothing. Rows that repeat an id are drawn together. An empty table gives an empty result.
+    The same rows and seed give the same draws.
+    """
+    size = F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long")
+    row_key = F.xxhash64(F.lit(seed), F.col(id_col))
+    rows = cut(docs.select(F.col(source_col).cast("string").alias("source"), row_key.alias("key"), size.alias("size"))
+               .withColumn("tag", _source_tag(F.col("source"))))
+    count, sources = rows.groupBy("tag").agg(F.count("*").alias("n")).agg(F.sum("n"), F.count("*")).first()
+    few_sources = sources <= MAX_BROADCAST_SOURCES
+    slots = max(1, min(MAX_BLOCKS, (count or 0) // BLOCK_DOCS) // max(1, sources))
+    rows = rows.withColumn("block", F.pmod(F.col("key"), F.lit(slots)))
+
+    plan = _block_plan(rows, weights, share, max_repeats)
+    takes = _takes(plan, *_last_documents(rows, plan, few_sources), seed)
+    words = plan.groupBy("tag").agg(F.first("target").alias("t")).agg(F.sum("t")).first()[0] or 0
+    dealt = _deal(takes, max(1, min(MAX_SHARDS, math.ceil(words / SHARD_WORDS))), seed)
+
+    uses = dealt.groupBy("tag", "block").agg(F.collect_list(F.struct("shard", "pass", "keys")).alias("takes"))
+    tag, block, key, mixed = (free_name(docs, n) for n in ("mix_tag", "mix_block", "mix_key", "mix_plan"))
+    placed = cut(plan.join(uses, ["tag", "block"], "left").select(
+        F.col("tag").alias(tag), F.col("block").alias(block),
+        F.struct("source_size", "target", F.coalesce("takes", F.array()).alias("takes")).alias(mixed)))
+    if few_sources:  # then there are at most MAX_BLOCKS rows
         placed = F.broadcast(placed)
-    keyed = docs.withColumn(key, F.xxhash64(F.lit(seed), F.col(id_col))).withColumn(tag, _source_tag(F.col(source_col))).withColumn(
-        blk, F.pmod(F.col(key), F.lit(slots)))
-    mine = F.filter(F.col(plan_col)["takes"], lambda t: F.col(key).between(t["keys"]["from_key"], t["keys"]["to_key"]))
+    keyed = docs.withColumn(key, row_key).withColumn(tag, _source_tag(F.col(source_col))).withColumn(
+        block, F.pmod(F.col(key), F.lit(slots)))
+    mine = F.filter(F.col(mixed)["takes"], lambda t: F.col(key).between(t["keys"]["from_key"], t["keys"]["to_key"]))
     draws = F.transform(mine, lambda t: F.struct(t["shard"].alias("shard"), F.xxhash64(F.col(key), t["shard"], t["pass"]).alias("place")))
-    return keyed.join(placed, [tag, blk]).withColumn(out_col, F.struct(
-        size.alias("size"), F.col(plan_col)["source_size"].alias("source_size"), F.col(plan_col)["target"].alias("target"),
-        draws.alias("draws"))).drop(tag, blk, key, plan_col)
+    return keyed.join(placed, [tag, block]).withColumn(out_col, F.struct(
+        size.alias("size"), F.col(mixed)["source_size"].alias("source_size"), F.col(mixed)["target"].alias("target"),
+        draws.alias("draws"))).drop(tag, block, key, mixed)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float], **options) -> DataFrame:
