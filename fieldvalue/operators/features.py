@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +14,11 @@ from fieldvalue.functions.columns import (
     all_not_null,
     class_index,
     feature_columns,
-    in_wp_band,
-    live_play,
     split_of,
 )
 from fieldvalue.operators.defense import with_defensive_success_rate
 from fieldvalue.operators.labels import with_next_score_labels
-from fieldvalue.operators.selection import model_plays
+from fieldvalue.operators.selection import is_model_play, model_play_steps, model_plays
 
 
 def eligible_feature_rows(plays: DataFrame, plan: config.SplitPlan | None = None,
@@ -68,22 +70,24 @@ def feature_vectors(features: DataFrame) -> DataFrame:
                            class_index("label").alias("class_index"))
 
 
+def has_features() -> F.Column:
+    """Whether a play has every feature that is required; a label it always has."""
+    derived = feature_columns()
+    return functools.reduce(operator.and_, [
+        derived.get(c, F.col(c)).isNotNull() for c in config.REQUIRED_COLUMNS if c != "label"])
+
+
 def filter_funnel(plays: DataFrame) -> DataFrame:
     """Per season, plays surviving each successive condition of the model selection."""
-    rows = eligible_feature_rows(plays)
-    complete = all_not_null(config.REQUIRED_COLUMNS)
-    elig = rows.groupBy("season").agg(F.count_if(complete).alias("n_complete"))
-    c1 = all_not_null(["down", "score_differential", "posteam", "wp"])
-    c2 = c1 & in_wp_band()
-    c3 = c2 & F.col("play_type").isin(*config.MODEL_TYPES)
-    c4 = c3 & live_play()
-    steps = plays.groupBy("season").agg(
-        F.count(F.lit(1)).alias("n_current"),
-        F.count_if(c1).alias("n_not_null"),
-        F.count_if(F.coalesce(c2, F.lit(False))).alias("n_band"),
-        F.count_if(F.coalesce(c3, F.lit(False))).alias("n_type"),
-        F.count_if(F.coalesce(c4, F.lit(False))).alias("n_live"),
-    )
-    out = steps.join(elig, "season", "left")
-    return out.select("season", "n_current", "n_not_null", "n_band", "n_type", "n_live",
-                      F.coalesce(F.col("n_complete"), F.lit(0)).alias("n_complete"))
+    passed = list(itertools.accumulate((*model_play_steps(), has_features()), operator.and_))
+    names = ("n_not_null", "n_band", "n_type", "n_live", "n_complete")
+    return plays.groupBy("season").agg(
+        F.count(F.lit(1)).alias("n_current"), *[F.count_if(c).alias(n) for n, c in zip(names, passed)])
+
+
+def split_row_counts(plays: DataFrame, plan: config.SplitPlan | None = None) -> DataFrame:
+    """Plays per split at each stage of preparation: current, eligible, kept."""
+    eligible = is_model_play()
+    return plays.withColumn("split", split_of("season", plan)).where(F.col("split").isNotNull()).groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_current"), F.count_if(eligible).alias("n_eligible"),
+        F.count_if(eligible & has_features()).alias("n_features"))

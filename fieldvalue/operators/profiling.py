@@ -7,15 +7,13 @@ combine across tasks, so no group is ever gathered into one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldvalue import config
-from fieldvalue.functions.columns import round_half_even, split_of
+from fieldvalue.functions.columns import all_not_null, round_half_even
 from fieldvalue.operators.selection import scrimmage_plays
 
-SPLITS = ("train", "validation", "test")
-
 
 def label_distribution(features: DataFrame, split: str | None = "train") -> DataFrame:
     """Share of rows per label (of one split, by default train)."""
@@ -31,41 +29,28 @@ def label_distribution_by_season(features: DataFrame) -> DataFrame:
     return counts.select("season", "label", "n", (F.col("n") / total).alias("share"))
 
 
-def column_completeness(before: DataFrame, after: DataFrame,
+def column_completeness(eligible: DataFrame,
                         columns: tuple[str, ...] = config.FEATURES + ("label",)) -> DataFrame:
     """Percent non-null per (split, column), before and after imputation and dropping.
 
-    One pass per input: each column's non-null count is a plain aggregate,
-    then the wide row is unpivoted into (split, column) rows.
+    `eligible` holds the eligible rows before imputation. One pass counts both states, then
+    each split's wide row becomes one row per column.
     """
-    def pct(df: DataFrame, name: str) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(c).alias(c) for c in columns]
-        wide = df.groupBy("split").agg(*aggs)
-        long = wide.unpivot(["split", "_rows"], list(columns), "column_name", "_nn")
-        return long.select("split", "column_name",
-                           round_half_even(F.lit(100.0) * F.col("_nn") / F.col("_rows"), 1)
-                           .alias(name))
-
-    b = pct(before.where(F.col("split").isNotNull()), "pct_before")
-    a = pct(after, "pct_after")
-    return b.join(a, ["split", "column_name"], "full_outer")
-
-
-def split_row_counts(current: DataFrame, eligible: DataFrame, features: DataFrame) -> DataFrame:
-    """Rows per split at each stage of preparation: current, eligible, kept."""
-    def count_by_split(df: DataFrame, name: str, derive: bool) -> DataFrame:
-        if derive:
-            df = df.withColumn("split", split_of("season"))
-        return df.where(F.col("split").isNotNull()).groupBy("split") \
-            .agg(F.count(F.lit(1)).alias(name))
-
-    cur = count_by_split(current, "n_current", True)
-    elig = count_by_split(eligible, "n_eligible", True)
-    feat = count_by_split(features, "n_features", False)
-    out = cur.join(elig, "split", "left").join(feat, "split", "left")
-    return out.select("split", "n_current",
-                      F.coalesce(F.col("n_eligible"), F.lit(0)).alias("n_eligible"),
-                      F.coalesce(F.col("n_features"), F.lit(0)).alias("n_features"))
+    kept = all_not_null(config.REQUIRED_COLUMNS)
+
+    def filled(c: str) -> Column:
+        return F.lit(True) if c == "def_sr" else F.col(c).isNotNull()  # a missing rate gets the default
+
+    def pct(part: str, whole: str) -> Column:
+        return round_half_even(F.try_divide(F.lit(100.0) * F.col(part), F.col(whole)), 1)
+
+    wide = eligible.where(F.col("split").isNotNull()).groupBy("split").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(kept).alias("_kept"),
+        *[F.count(c).alias(f"{c}_before") for c in columns],
+        *[F.count_if(kept & filled(c)).alias(f"{c}_after") for c in columns])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), pct(f"{c}_before", "_rows").alias("pct_before"),
+                              pct(f"{c}_after", "_kept").alias("pct_after")) for c in columns])
+    return wide.select("split", F.inline(rows))
 
 
 def approx_feature_quantiles(vectors: DataFrame, names: tuple[str, ...] = config.FEATURES,

@@ -6,6 +6,9 @@ pushes the null and range tests into the Parquet scan.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +31,23 @@ def defense_plays(plays: DataFrame) -> DataFrame:
     return plays.where(is_defense_play())
 
 
+def model_play_steps() -> tuple[Column, ...]:
+    """The successive conditions a play must meet for the expected-points model to value it."""
+    return (
+        all_not_null(["down", "score_differential", "posteam", "wp"]),
+        in_wp_band(),
+        F.col("play_type").isin(*config.MODEL_TYPES),
+        live_play(),
+    )
+
+
+def is_model_play() -> Column:
+    return functools.reduce(operator.and_, model_play_steps())
+
+
 def model_plays(plays: DataFrame) -> DataFrame:
     """Competitive plays the expected-points model values: passes, runs, punts, field goals."""
-    return plays.where(
-        all_not_null(["down", "score_differential", "posteam", "wp"])
-        & in_wp_band()
-        & F.col("play_type").isin(*config.MODEL_TYPES)
-        & live_play()
-    )
+    return plays.where(is_model_play())
 
 
 def scrimmage_plays(plays: DataFrame, season: int | None = config.TEST_SEASON) -> DataFrame:

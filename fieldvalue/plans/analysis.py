@@ -234,12 +234,7 @@ def analyze_test_season(spark: SparkSession, base: str, scorer: Scorer | None =
         split_io.write_results(comp, path)
         saved = split_io.read_results(spark, path, comp.schema)
         counts = every.agg(F.count("*").alias("n_total")).crossJoin(saved.agg(F.count("*").alias("n_competitive")))
-        split_io.write_reports(folder, {
-            "play_counts": counts, "team_leaderboard": reports.team_leaderboard(saved), "rank_changes": reports.rank_changes(saved),
-            "second_and_short_by_play_type": reports.second_and_short_by_play_type(saved),
-            "second_and_short_by_zone": reports.second_and_short_by_zone(saved),
-            "second_and_short_by_game_state": reports.second_and_short_by_game_state(saved),
-            "team_second_and_short": reports.second_and_short_by_play_type(saved, REPORT_TEAM)})
+        split_io.write_reports(folder, {"play_counts": counts, **reports.season_reports(saved, REPORT_TEAM)})
     finally:
         every.unpersist()
     return saved

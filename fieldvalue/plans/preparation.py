@@ -401,16 +401,11 @@ def label_distribution_by_season(spark: SparkSession, base: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, base: str) -> DataFrame:
-    plays = _feature_plays(spark, base)
-    before = features.eligible_feature_rows(plays, impute=False)
-    after = features.prepare_features(plays)
-    return profiling.column_completeness(before, after)
+    return profiling.column_completeness(features.eligible_feature_rows(_feature_plays(spark, base), impute=False))
 
 
 def split_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    plays = _feature_plays(spark, base)
-    return profiling.split_row_counts(plays, selection.model_plays(plays),
-                                      features.prepare_features(plays))
+    return features.split_row_counts(_feature_plays(spark, base))
 
 
 def filter_funnel(spark: SparkSession, base: str) -> DataFrame:

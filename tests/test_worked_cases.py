@@ -180,7 +180,7 @@ def test_training_stops_early_and_needs_validation_rows(spark):
 
 def test_completeness_before_imputing(spark, game):
     before = features.eligible_feature_rows(game, impute=False)
-    rows = {r["column_name"]: r for r in profiling.column_completeness(before, features.prepare_features(game)).collect()}
+    rows = {r["column_name"]: r for r in profiling.column_completeness(before).collect()}
     assert (rows["def_sr"]["pct_before"], rows["def_sr"]["pct_after"]) == (60.0, 100.0)
 
 
