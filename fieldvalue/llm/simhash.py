@@ -54,10 +54,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
+
+
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-        yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+        yield pa.record_batch([batch.column(0), _fingerprints(batch.column(1), shingle_words)], ["id", "fingerprint"])
 
 
 @functools.cache
@@ -175,14 +178,8 @@ def _link_batches(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[
         yield from links(*map(np.concatenate, zip(*held)))
 
 
-def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, fingerprint (hex) and component_id, the smallest id it reaches.
-
-    Null texts count as empty; all texts without words share fingerprint zero, which links like
-    any other. Rows with a null id are grouped too but never name a group unless all ids there are
-    null. Rows that repeat an id each get a row. An empty table gives an empty result.
-    """
+def _group(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(id, fingerprint) of every document, and (fingerprint, least id, root of its group) of every fingerprint."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}, which the key scheme covers")
     ship_library(docs.sparkSession)
@@ -194,22 +191,45 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     links = files.repartition("key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _link_batches(batches, max_bits), "a long, b long")
     roots = components(links)
-    grouped = cut(distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+    return prints, cut(distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")))
+
+
+def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, fingerprint (hex) and component_id, the smallest id it reaches.
+
+    Null texts count as empty; all texts without words share fingerprint zero, which links like
+    any other. Rows with a null id are grouped too but never name a group unless all ids there are
+    null. Rows that repeat an id each get a row. An empty table gives an empty result.
+    """
+    prints, grouped = _group(docs, shingle_words, max_bits, id_col, text_col)
     names = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     by_print = grouped.join(names, "root").select("fingerprint", "component_id")
     return prints.join(by_print, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` whose id names their group, so one document of each group stays.
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of `docs` for each group of near copies, with all its columns.
 
-    Rows that repeat an id are copies, and any one of them stays; a group without ids keeps one too.
+    It is one with the group's smallest id, or any one where all ids are null. Ids only choose
+    within a group: different texts stay, also if they share an id or have none.
     """
-    name = free_name(docs, "kept_id")
-    kept = near_copies(docs, id_col=id_col, **options).select(F.col("component_id").alias(name)).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept[name]), "left_semi").dropDuplicates([id_col])
+    _, grouped = _group(docs, shingle_words, max_bits, id_col, text_col)
+    own, first, print_ = (free_name(docs, n) for n in ("own_print", "first_id", "first_print"))
+    kept = grouped.groupBy("root").agg(F.min(F.struct(F.col("least").isNull(), "least", "fingerprint")).alias("first")).select(
+        F.col("first.least").alias(first), F.col("first.fingerprint").alias(print_))
+
+    @F.arrow_udf("long")
+    def printed(texts: pa.Array) -> pa.Array:
+        return _fingerprints(texts, shingle_words)
+
+    # Marked as nondeterministic so that the join's filters don't compute it again.
+    keyed = docs.withColumn(own, printed.asNondeterministic()(text_or_empty(text_col)))
+    same = keyed[id_col].eqNullSafe(kept[first]) & (keyed[own] == kept[print_])
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, own]).drop(own)
 
 
 def near_copy_groups(spark, base: str) -> DataFrame:

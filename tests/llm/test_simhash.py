@@ -79,6 +79,15 @@ def test_odd_tables(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3]
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(50)) for _ in range(8)]  # made up
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(None, texts[0]), (7, texts[4]), (7, texts[7]), (5, texts[7]), (None, texts[7])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([*rows[:7], (5, texts[7])], key=str)
+
+
 def test_components_of_long_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 400)]
     star = [(5, i) for i in range(1000, 1500)] + [(5, 5), (7, 8), (8, 7)]
