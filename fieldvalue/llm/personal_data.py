@@ -11,6 +11,26 @@ from pyspark.sql import functions as F
 
 from fieldvalue.llm.common import free_name, table, text_or_empty
 
+#: Length of an account number without spaces: the countries that use it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of each country's own length, so that none runs on into the words after it."""
+    def rest(length: int) -> str:
+        fours, left = divmod(length - 4, 4)
+        return r"(?:\x20?[A-Z0-9]{4}){%d}" % fours + (r"\x20?[A-Z0-9]{%d}" % left if left else "")
+
+    kinds = (f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(n)}" for n, codes in IBAN_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})\b"
+
+
 #: kind: (cheap test that every matching text passes, pattern, words close by that confirm it).
 #: Possessive quantifiers and the look-behinds keep each search linear in the text.
 KINDS = {
@@ -19,7 +39,7 @@ KINDS = {
     "ip": (r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"\bip\b|address|host|server|login"),
     "card": (r"[0-9][\x20-]?[0-9]", r"[0-9](?:[\x20-]?+[0-9])++", "card|visa|master|amex|credit|debit|karte|tarjeta|carte"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|call|tel|mobile|fax|anruf|llama|appel"),
-    "iban": ("[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+    "iban": ("[A-Z]{2}[0-9]{2}", _iban_pattern(),
              "iban|bank|account|konto|cuenta|compte"),
 }
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,text:string,score:double>>"

@@ -54,6 +54,16 @@ def test_checksums_and_context(spark):
     assert rows[2] == [] and rows[3][0].score == pd_.PLAIN_SCORE + pd_.CONTEXT_BONUS
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, not real accounts.
+    numbers = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES9121000418450200051332", "PL61 1090 1014 0000 0712 1981 2874",
+               "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"IBAN {n}{after}" for n in numbers for after in (" BIC: ABCDEFGH", " 2024 1000", " A", ", ok", "")]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in pd_.find_personal_data(docs).collect():
+        assert [s.text for s in r.personal_data if s.kind == "iban"] == [n for n in numbers if n in r.text], r.text
+
+
 def test_clashing_columns_and_digest(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a@b.c", "kept"), (2, None, None)], "doc_id long, text string, email_hits string")
     out = pd_.find_personal_data(docs)
