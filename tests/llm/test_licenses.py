@@ -31,3 +31,18 @@ def test_hint_terms_lose_nothing():
     for name, names in licenses.NAMES.items():
         for phrase in licenses.PHRASES:
             assert [s["license"] for s in found.find(phrase.format(names[0]) + ".")] == [name]
+
+
+def test_statements_among_other_words_and_over_lines():
+    # Made-up files around real licence wording.
+    gpl = ("/* Acme tool\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General "
+           "Public License as published by\n * the Free Software Foundation; either version 3 of the License, or\n * (at your option) any later version.\n */")
+    bsd = "Copyright (c) Acme\n\n" + (licenses.BSD_OPENING + licenses.BSD_DISCLAIMER).replace(", ", ",\n").upper()
+    for text, names in [
+            ("Acme is licensed under the MIT License", ["MIT"]), (gpl, ["GPL-3.0"]), (bsd, ["BSD-2-Clause"]),
+            (bsd + "\n" + licenses.BSD_ENDORSEMENT, ["BSD-3-Clause"]),
+            ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nEveryone may copy this text", ["GPL-2.0"]),
+            ("GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nIt adds to version 3 of the GNU General Public License.", ["LGPL-3.0"]),
+            ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0"]),
+            ("You need a license to drive to MIT. The MIT License is popular among developers.", [])]:
+        assert [s["license"] for s in licenses.templates().find(text)] == names, text
