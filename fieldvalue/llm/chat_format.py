@@ -1,19 +1,20 @@
 """Renders conversations as chat training examples, once from each participant's side.
 
 For every participant, the dialogue is written with that speaker as the assistant and all others
-as named users. Only the speaker's own messages are marked to be learned.
+as named users. Only the speaker's own messages are marked to be learned. A long dialogue gives
+several examples, each of which goes on from all that was said before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldvalue.llm.common import table
 
 #: A message is START, its role line, its text and END. Texts can't contain either marker.
 START, END = "<|im_start|>", "<|im_end|>\n"
-#: Turns of a conversation that one example holds at most; longer ones continue in further parts.
+#: Turns that one example adds at most; longer conversations continue in further parts.
 PART_TURNS = 256
 SYSTEM = "system"
 
@@ -45,7 +46,9 @@ def perspectives(conversations: DataFrame, id_col: str = "conv_id", turn_col: st
                  text_col: str = "text") -> DataFrame:
     """One row per conversation, part and participant: conv_id, part, speaker, text, learned, n_turns.
 
-    `learned` holds the character ranges to train on, end markers included. System messages stay
+    `text` is the conversation up to the end of the part. `learned` holds the character ranges to train
+    on, end markers included; they and `n_turns` cover the turns of the part, not the earlier ones that
+    lead up to it. Every participant sees every part, also those without a word of their own. System messages stay
     what they are and have no perspective of their own. A null or blank role is called "unknown",
     white space in names becomes an underscore, and a null text is empty. Repeated rows count once;
     different messages of the same turn follow each other by role and text. Turns without a number
@@ -58,10 +61,15 @@ def perspectives(conversations: DataFrame, id_col: str = "conv_id", turn_col: st
         _clean(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text")).distinct()
     part = F.floor(F.col("turn") / PART_TURNS).cast("long")
     grouped = rows.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    roles = F.array_distinct(F.transform("turns", lambda t: t["role"]))
-    speakers = grouped.withColumn("speaker", F.explode(F.filter(roles, lambda r: r != SYSTEM)))
-    return speakers.withColumn("chat", render(F.col("turns"), F.col("speaker"))).select(
-        F.col("conv_id").alias(id_col), "part", "speaker", "chat.text", "chat.learned", F.size("turns").alias("n_turns"))
+    speakers = rows.filter(F.col("role") != SYSTEM).select(F.col("conv_id").alias("speaks_in"), F.col("role").alias("speaker")).distinct()
+    parts = grouped.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in"))).withColumn("chat", render(F.col("turns"), F.col("speaker")))
+    earlier = Window.partitionBy("conv_id", "speaker").orderBy(F.asc_nulls_last("part")).rowsBetween(Window.unboundedPreceding, -1)
+    told = parts.select("conv_id", "part", "speaker", "chat", F.size("turns").alias("n_turns"),
+                        F.array_join(F.collect_list("chat.text").over(earlier), "").alias("before"))
+    shift = F.length("before")
+    learned = F.transform("chat.learned", lambda m: F.struct((m["start"] + shift).alias("start"), (m["end"] + shift).alias("end")))
+    return told.select(F.col("conv_id").alias(id_col), "part", "speaker", F.concat("before", "chat.text").alias("text"),
+                       learned.alias("learned"), "n_turns")
 
 
 def conversation_perspectives(spark, base: str) -> DataFrame:
