@@ -182,6 +182,9 @@ def main_text(page: str | None) -> str:
     kept: set[int] = set()
     if around:  # the page says itself where its article is
         kept.add(id(around))
+        for sibling in around.parent.children if around.parent else ():  # a story may go on in further ones
+            if isinstance(sibling, Node) and sibling.tag == around.tag and value(sibling) >= SIBLING_SHARE * value(around):
+                kept.add(id(sibling))
     else:
         kept.add(id(best))
         for sibling in best.parent.children if best.parent else ():

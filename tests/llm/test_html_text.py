@@ -18,6 +18,8 @@ CASES = {
                                 "<form><p>Mail</p><input></form><section id=comments><p>Great, post!</p></section></main>", f"Title\n{LONG}\nEnd."),
     "links and entities": ("<article><p>See <a href='x>y'>this\n  page</a>&nbsp;&#8211;&#x41;&lt;b&gt; now</p>tail  text<table><tr><td>a<td>b</table></article>",
                            "See this page –A<b> now\ntail text\na\nb"),
+    "two articles": (f"<main><article><p>{LONG}</p><p>{LONG}</p></article><aside>Ad</aside><article><p>{LONG}</p></article>"
+                     "<article><a href=/b>More, and more</a></article></main>", f"{LONG}\n{LONG}\n{LONG}"),
     "cut off": (f"<article><p>{LONG}</p><p>Unfinished &am", f"{LONG}\nUnfinished &am"),
     "hidden": ("<article><p hidden>no</p><p style='display: none'>no</p><p>yes</p></article>", "yes"),
     "text only": ("just words", "just words"),
