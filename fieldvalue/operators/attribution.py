@@ -42,16 +42,23 @@ def override_rule(safety_points: int = config.SAFETY_OVERRIDE_POINTS):
 def play_epa(plays: DataFrame, scored: DataFrame, season: int = config.TEST_SEASON,
              safety_points: int = config.SAFETY_OVERRIDE_POINTS,
              score_wins_at_half_end: bool = False) -> DataFrame:
-    """New EPA per pass or run of `season`.
+    """New EPA per pass or run of `season`, valued by another table.
 
     `scored` carries (game_id, play_id, ep_new); plays without a score keep
     their place in the sequence with a null value, so the next-play lookup sees
-    them. The half's last play is credited 0 - EP, which by default overrides
-    a score on it; `score_wins_at_half_end` lets the score win instead.
+    them.
     """
-    base = scrimmage_plays(plays, season)
     ep = scored.select("game_id", "play_id", "ep_new")
-    df = base.join(ep, ["game_id", "play_id"], "left")
+    return credit(scrimmage_plays(plays, season).join(ep, ["game_id", "play_id"], "left"), safety_points, score_wins_at_half_end)
+
+
+def credit(df: DataFrame, safety_points: int = config.SAFETY_OVERRIDE_POINTS, score_wins_at_half_end: bool = False,
+           extra: tuple[str, ...] = ()) -> DataFrame:
+    """New EPA of scrimmage plays that carry their `ep_new`, with the `extra` columns.
+
+    The half's last play is credited 0 - EP, which by default overrides a score on it;
+    `score_wins_at_half_end` lets the score win instead.
+    """
     half = Window.partitionBy("game_id", "game_half").orderBy("play_id")
     df = df.withColumns({
         "next_posteam": F.lead("posteam").over(half),
@@ -72,7 +79,7 @@ def play_epa(plays: DataFrame, scored: DataFrame, season: int = config.TEST_SEAS
     else:
         epa_new = F.when(last, half_end).otherwise(credited)
     df = df.withColumn("epa_new", epa_new)
-    return df.select(*PLAY_EPA_COLUMNS)
+    return df.select(*PLAY_EPA_COLUMNS, *extra)
 
 
 def analyze_competitive(epa_plays: DataFrame) -> DataFrame:

@@ -77,6 +77,14 @@ def has_features() -> F.Column:
         derived.get(c, F.col(c)).isNotNull() for c in config.REQUIRED_COLUMNS if c != "label"])
 
 
+def with_features(plays: DataFrame) -> DataFrame:
+    """Every play with its feature columns, and whether it has a row in the feature table (`has_row`)."""
+    rated = with_defensive_success_rate(plays.repartition("game_id")).withColumns(feature_columns())
+    has_row = is_model_play() & has_features() & split_of("season").isNotNull()
+    return rated.withColumns({"def_sr": F.coalesce(F.col("def_sr"), F.lit(config.DEFAULT_DEF_SR)),
+                              "has_row": F.coalesce(has_row, F.lit(False))})
+
+
 def filter_funnel(plays: DataFrame) -> DataFrame:
     """Per season, plays surviving each successive condition of the model selection."""
     passed = list(itertools.accumulate((*model_play_steps(), has_features()), operator.and_))

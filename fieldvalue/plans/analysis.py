@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldvalue import config
+from fieldvalue import config, schema
 from fieldvalue.model.scorers import FieldPositionScorer, Scorer, expected_points as score_rows
 from fieldvalue.operators import attribution, features, reports, selection
 from fieldvalue.operators.scenarios import scenario_sweep as sweep
@@ -197,26 +197,27 @@ def expected_points(spark: SparkSession, base: str, scorer: Scorer | None = None
     return scored_features(spark, base, scorer).select(*SCORED_COLUMNS)
 
 
-def play_epa_frame(plays: DataFrame, scorer: Scorer, season: int = config.TEST_SEASON) -> DataFrame:
-    """New EPA of every scrimmage play of `season`, scoring only that season's rows.
+def play_epa_frame(plays: DataFrame, scorer: Scorer, season: int = config.TEST_SEASON, extra: tuple[str, ...] = ()) -> DataFrame:
+    """New EPA of every scrimmage play of `season`, with the `extra` columns of `plays`.
 
-    Labels and rates need the whole season, so the feature table is built from
-    it, and the season filter reaches the scan.
+    Rates need the whole season, so `plays` holds all of it. Features are computed in place and only
+    passes and runs are scored, so nothing is joined back by play.
     """
-    feats = features.prepare_features(plays)
-    scored = score_rows(feats, scorer)
-    return attribution.play_epa(plays, scored, season)
+    rows = selection.scrimmage_plays(features.with_features(plays), season)
+    scored = score_rows(rows, scorer)
+    return attribution.credit(scored.withColumn("ep_new", F.when(F.col("has_row"), F.col("ep_new"))), extra=extra)
 
 
 def play_epa(spark: SparkSession, base: str, scorer: Scorer | None = None,
-             season: int = config.TEST_SEASON) -> DataFrame:
-    plays = tables.scan_seasons(spark, base, [season])
-    return play_epa_frame(plays, scorer or FieldPositionScorer(), season)
+             season: int = config.TEST_SEASON, extra: tuple[str, ...] = ()) -> DataFrame:
+    more = tuple(c for c in extra if c not in schema.SCAN_COLUMNS)
+    plays = tables.scan_seasons(spark, base, [season], extra=more)
+    return play_epa_frame(plays, scorer or FieldPositionScorer(), season, extra)
 
 
 def competitive_epa(spark: SparkSession, base: str, scorer: Scorer | None = None,
-                    season: int = config.TEST_SEASON) -> DataFrame:
-    return attribution.analyze_competitive(play_epa(spark, base, scorer, season))
+                    season: int = config.TEST_SEASON, extra: tuple[str, ...] = ()) -> DataFrame:
+    return attribution.analyze_competitive(play_epa(spark, base, scorer, season, extra))
 
 
 def analyze_test_season(spark: SparkSession, base: str, scorer: Scorer | None = None,
@@ -277,22 +278,12 @@ def team_second_and_short(spark: SparkSession, base: str, team: str = REPORT_TEA
     return reports.second_and_short_by_play_type(competitive_epa(spark, base, scorer), team)
 
 
-def _with_current(spark: SparkSession, base: str, comp: DataFrame, cols: list[str]) -> DataFrame:
-    extra = tables.current_plays(spark, base, [config.TEST_SEASON]).select("game_id", "play_id", *cols)
-    return comp.join(extra, ["game_id", "play_id"], "left")
-
-
 def defense_epa_allowed(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:
-    plays = tables.scan_seasons(spark, base, [config.TEST_SEASON])
-    comp = attribution.analyze_competitive(
-        play_epa_frame(plays, scorer or FieldPositionScorer()))
-    comp = comp.join(plays.select("game_id", "play_id", "defteam"), ["game_id", "play_id"], "left")
-    return reports.defense_epa_allowed(comp)
+    return reports.defense_epa_allowed(competitive_epa(spark, base, scorer, extra=("defteam",)))
 
 
 def team_weekly_epa(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:
-    comp = _with_current(spark, base, competitive_epa(spark, base, scorer), ["week"])
-    return reports.team_weekly_epa(comp)
+    return reports.team_weekly_epa(competitive_epa(spark, base, scorer, extra=("week",)))
 
 
 def home_road_epa(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:
@@ -300,8 +291,7 @@ def home_road_epa(spark: SparkSession, base: str, scorer: Scorer | None = None)
 
     Plays name the home club themselves, so games that the schedule lacks count too.
     """
-    comp = _with_current(spark, base, competitive_epa(spark, base, scorer), ["home_team", "away_team"])
-    return reports.home_road_epa(comp)
+    return reports.home_road_epa(competitive_epa(spark, base, scorer, extra=("home_team", "away_team")))
 
 
 def situation_grid_epa(spark: SparkSession, base: str, scorer: Scorer | None = None) -> DataFrame:

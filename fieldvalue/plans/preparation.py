@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldvalue import config
+from fieldvalue import config, schema
 from fieldvalue.operators import defense, features, labels, quality, selection, sequence
 from fieldvalue.operators import profiling
 from fieldvalue.session import reports_path, state_path
@@ -344,17 +344,22 @@ def prepare_features(spark: SparkSession, base: str) -> DataFrame:
 def build_feature_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Saves the feature table, a table per split, with its reports, and returns what was saved.
 
-    Seasons are finished one by one, a few at a time, so a stopped run goes on where it was. The
-    default folder belongs to the deliveries at hand; with new ones everything is built anew.
+    The deliveries are read once, for the current plays of each season. From these, seasons are
+    finished one by one, a few at a time, so a stopped run goes on where it was. The default
+    folder belongs to the deliveries at hand; with new ones everything is built anew.
     """
     path = path or state_path(spark, "features", hashlib.sha1(tables.data_key(spark, base).encode()).hexdigest()[:16])
     plan = config.SplitPlan()
     todo = [(split, season) for split in splits.SPLIT_NAMES for season in getattr(plan, split)
             if not store.exists(spark, f"{path}/{split}/season={season}/_SUCCESS")]
+    current = f"{path}/current_plays"
+    if todo and not store.exists(spark, f"{current}/_SUCCESS"):
+        tables.scan_seasons(spark, base, plan.seasons()).write.mode("overwrite").partitionBy("season").parquet(current)
 
     def build(item: tuple[str, int]) -> None:
         split, season = item
-        splits.write_season(features.prepare_features(tables.scan_seasons(spark, base, [season])), path, split, season)
+        plays = spark.read.schema(schema.SCAN).parquet(current).where(F.col("season") == season)
+        splits.write_season(features.prepare_features(plays), path, split, season)
 
     with ThreadPoolExecutor(SEASONS_AT_ONCE) as pool:
         list(pool.map(build, todo))

@@ -52,6 +52,8 @@ SCAN_COLUMNS: tuple[str, ...] = (
     "safety_prob", "fg_prob", "td_prob",
 )
 
+SCAN = StructType([PLAYS[c] for c in SCAN_COLUMNS])
+
 # Current-table column order: the key first, then the delivery columns.
 CURRENT_COLUMNS: tuple[str, ...] = ("game_id", "play_id") + tuple(
     f.name for f in PLAYS.fields if f.name not in ("game_id", "play_id")

@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import shutil
 
-from conftest import rows_of_spark, sort_key
+import pytest
+from pyspark.sql import functions as F
+
+from conftest import assert_same_rows, duck, rows_of_spark, sort_key
 from fieldvalue.plans import ingest, preparation
-from fieldvalue.sources import versioned
+from fieldvalue.schema import CURRENT_COLUMNS, PLAYS
+from fieldvalue.sources import tables, versioned
+from fieldvalue.streaming import deliveries
 
 
 def table_rows(df):
@@ -16,9 +21,7 @@ def table_rows(df):
 
 def test_merging_in_steps_equals_one_merge(spark, sf001, tmp_path):
     source, folder = str(tmp_path / "in"), str(tmp_path / "state")
-    os.makedirs(source)
-    for name in ("games", "teams"):
-        shutil.copy(f"{sf001}/{name}.parquet", source)
+    copy_tables(sf001, source)
     plays = spark.read.parquet(f"{sf001}/plays.parquet")
     stamp = plays.selectExpr("percentile_approx(unix_micros(loaded_at), 0.6)").first()[0]
     plays.where(f"unix_micros(loaded_at) > {stamp}").write.parquet(f"{source}/plays.parquet")
@@ -32,6 +35,47 @@ def test_merging_in_steps_equals_one_merge(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{folder}/seasons_to_rebuild").count() == 0
 
 
+def copy_tables(base, source, names=("games", "teams")):
+    os.makedirs(source)
+    for name in names:
+        shutil.copy(f"{base}/{name}.parquet", source)
+
+
+@pytest.mark.parametrize("later_first", [False, True])
+def test_a_game_delivered_again_for_another_week_moves_there(spark, sf001, tmp_path, later_first):
+    plays = spark.read.parquet(f"{sf001}/plays.parquet").where("season = 2025")
+    games = F.count_distinct("game_id").alias("n"), F.min("game_id").alias("game_id")
+    week, _, game = plays.groupBy("week").agg(*games).orderBy("n").first()  # its old week may be left empty
+    # The correction is made up for the test: the same plays, a day later, as a game of week 22.
+    moved = plays.where(F.col("game_id") == game).withColumns(
+        {"week": F.lit(22), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 400 DAYS")})
+    steps = [moved, plays] if later_first else [plays, moved]
+    table = str(tmp_path / "current")
+    for i, step in enumerate(steps):
+        touched = deliveries.merge_batch(step, table, i)
+        assert touched == [2025]
+    merged = versioned.read(spark, table, PLAYS)
+    assert {r.week for r in merged.where(F.col("game_id") == game).select("week").distinct().collect()} == {22} != {week}
+    assert table_rows(merged.select(*CURRENT_COLUMNS)) == table_rows(
+        tables.current_state(plays.unionByName(moved)).select(*CURRENT_COLUMNS))
+
+
+def test_record_extends_with_each_merge(spark, odd, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "state")
+    copy_tables(odd, source)
+    plays = spark.read.parquet(f"{odd}/plays.parquet")
+    early = F.xxhash64("game_id", "loaded_at") % 2 == 0
+    plays.where(early).write.parquet(f"{source}/plays.parquet")
+    first = ingest.delivery_record(spark, source, folder).collect()
+    plays.where(~early).write.mode("append").parquet(f"{source}/plays.parquet")
+    record = ingest.delivery_record(spark, source, folder)
+    assert_same_rows(record, duck(odd), ingest.DELIVERY_RECORD_SQL)
+    saved = spark.read.parquet(f"{folder}/merged_deliveries")
+    assert saved.count() == record.count() > len(first)
+    rebuilt = {r.season for r in spark.read.parquet(f"{folder}/seasons_to_rebuild").collect()}
+    assert rebuilt >= {r.season for r in plays.where(~early).select("season").distinct().collect()}
+
+
 def test_unfinished_change_is_never_seen(spark, tmp_path):
     path, schema = str(tmp_path), spark.createDataFrame([], "season int, v int").schema
     versioned.replace(spark.createDataFrame([(1, 1), (2, 2)], schema), path, ("season",), "first")

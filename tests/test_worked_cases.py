@@ -13,8 +13,8 @@ from fieldvalue import config, schema
 from fieldvalue.functions import columns
 from fieldvalue.model import booster
 from fieldvalue.operators import attribution, defense, features, labels, profiling, quality, reports, sequence
-from fieldvalue.plans import preparation, review
-from fieldvalue.session import fresh_path
+from fieldvalue.plans import evaluation, preparation, review
+from fieldvalue.session import fresh_path, reports_path
 from fieldvalue.sources import splits, tables
 
 N = None
@@ -199,3 +199,32 @@ def test_adjusted_ratings_are_the_least_squares_ones(spark, sf01):
     want = np.linalg.lstsq(x, y, rcond=None)[0][1:]
     assert np.allclose([got[c][0] for c in clubs] + [got[c][1] for c in clubs], want, atol=1e-9)
     assert math.isclose(sum(o for o, _ in got.values()), 0, abs_tol=1e-9)
+
+
+def test_features_that_a_scorer_ignores_add_no_loss(spark, sf001):
+    evaluation.evaluate_ep_model(spark, sf001)
+    report = spark.read.parquet(f"{reports_path(spark, sf001, 'evaluation')}/feature_added_loss")
+    added = {r.feature: r.added_loss for r in report.collect()}
+    used = {"yardline_100", "ydstogo", "is_pass", "def_sr"}
+    assert set(added) == set(config.FEATURES)
+    assert {f for f, loss in added.items() if abs(loss) > 1e-12} == used
+
+
+def test_stopped_feature_build_goes_on_from_the_saved_plays(spark, sf001, tmp_path, monkeypatch):
+    path, write = str(tmp_path), preparation.splits.write_season
+
+    def stop_at_2020(rows, folder, split, season):
+        if season >= 2020:
+            raise RuntimeError("stopped")
+        write(rows, folder, split, season)
+
+    monkeypatch.setattr(preparation.splits, "write_season", stop_at_2020)
+    with pytest.raises(RuntimeError):
+        preparation.build_feature_table(spark, sf001, path)
+    built = []
+    monkeypatch.setattr(preparation.splits, "write_season", lambda *a: (built.append(a[3]), write(*a)))
+    monkeypatch.setattr(preparation.tables, "scan_seasons", None)  # the deliveries are not read again
+    rows = preparation.build_feature_table(spark, sf001, path)
+    assert min(built) >= 2014 and 2014 not in built and {2024, 2025} <= set(built)
+    monkeypatch.undo()
+    assert rows.count() == preparation.prepare_features(spark, sf001).count()
