@@ -70,8 +70,9 @@ def data_key(spark: SparkSession, base: str) -> str:
 
 
 def current_state(deliveries: DataFrame, stamp_filter: Column | None = None,
-                  rows: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Per game the rows of its latest delivery, exact repeats once, NaN wp as null.
+                  rows: Callable[[DataFrame], DataFrame] | None = None,
+                  keep: Callable[[str], Column] = F.max) -> DataFrame:
+    """Per game the rows of its latest delivery (`keep` F.min: the first), exact repeats once, NaN wp as null.
 
     `rows` may filter the rows of the latest deliveries. Repeats are copies, so filtering
     before they are removed gives the same result, and its conditions reach the Parquet scan.
@@ -84,7 +85,7 @@ def current_state(deliveries: DataFrame, stamp_filter: Column | None = None,
     """
     if stamp_filter is not None:
         deliveries = deliveries.where(stamp_filter)
-    latest = deliveries.groupBy("game_id").agg(F.max("loaded_at").alias("loaded_at"))
+    latest = deliveries.groupBy("game_id").agg(keep("loaded_at").alias("loaded_at"))
     current = deliveries.join(latest, ["game_id", "loaded_at"], "left_semi")
     current = current.withColumn("wp", nan_to_null("wp"))
     if rows is not None:

@@ -13,7 +13,7 @@ from fieldvalue import config, schema
 from fieldvalue.functions import columns
 from fieldvalue.model import booster
 from fieldvalue.operators import attribution, defense, features, labels, profiling, quality, reports, sequence
-from fieldvalue.plans import evaluation, preparation, review
+from fieldvalue.plans import analysis, clubs, evaluation, preparation, review
 from fieldvalue.session import fresh_path, reports_path
 from fieldvalue.sources import splits, tables
 
@@ -185,19 +185,17 @@ def test_completeness_before_imputing(spark, game):
 
 
 def test_adjusted_ratings_are_the_least_squares_ones(spark, sf01):
-    from fieldvalue.plans import analysis
-
-    got = {r["team"]: (r["offense"], r["defense"]) for r in review.opponent_adjusted_ratings(spark, sf01).collect()}
+    got = {r["team"]: (r["offense"], r["defense"]) for r in clubs.opponent_adjusted_ratings(spark, sf01).collect()}
     plays = tables.scan_seasons(spark, sf01, config.TEST_SEASONS).select("game_id", "play_id", "defteam")
     rows = analysis.analyze_test_season(spark, sf01).join(plays, ["game_id", "play_id"]).dropna(subset=["epa_new", "posteam", "defteam"]).collect()
-    clubs = sorted(got)
-    x = np.zeros((len(rows) + 2 * len(clubs), 1 + 2 * len(clubs)))
+    names = sorted(got)
+    x = np.zeros((len(rows) + 2 * len(names), 1 + 2 * len(names)))
     for i, r in enumerate(rows):
-        x[i, [0, 1 + clubs.index(r["posteam"]), 1 + len(clubs) + clubs.index(r["defteam"])]] = 1
-    x[len(rows):, 1:] = np.eye(2 * len(clubs))
-    y = np.array([r["epa_new"] for r in rows] + [0.0] * 2 * len(clubs))
+        x[i, [0, 1 + names.index(r["posteam"]), 1 + len(names) + names.index(r["defteam"])]] = 1
+    x[len(rows):, 1:] = np.eye(2 * len(names))
+    y = np.array([r["epa_new"] for r in rows] + [0.0] * 2 * len(names))
     want = np.linalg.lstsq(x, y, rcond=None)[0][1:]
-    assert np.allclose([got[c][0] for c in clubs] + [got[c][1] for c in clubs], want, atol=1e-9)
+    assert np.allclose([got[c][0] for c in names] + [got[c][1] for c in names], want, atol=1e-9)
     assert math.isclose(sum(o for o, _ in got.values()), 0, abs_tol=1e-9)
 
 
