@@ -1,7 +1,7 @@
 """Extracts the main text of web pages by scoring the containers of their paragraphs.
 
 What is never part of an article (menus, footers, forms, adverts, comments and the like) is
-dropped by tag, role or name. Each remaining paragraph then gives points for its length and
+dropped by tag, role or name, but a name never costs the page its article. Each remaining paragraph then gives points for its length and
 commas to the containers around it, fewer to those further out, discounted by how much of their
 text is links. The best container is kept with those of its siblings that read like text too.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldvalue.llm.common import table, text_or_empty
 from fieldvalue.session import ship_library
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]|=\s*(?:"[^"]*"|'[^']*')|=)*+)>?""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 SPACE = re.compile(r"\s+")
 
@@ -35,11 +35,17 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 DROPPED = frozenset("""head nav footer aside form button select option script style noscript template iframe svg canvas object menu
     dialog textarea audio video datalist title""".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar toolbar form".split())
-DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination pager
-    popup promo promoted promotion recommended related replies respond share sharing sidebar signup skip social sponsor sponsored
+DROPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent
+    cookie cookies footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination pager
+    popup promo promoted promotion recommended related share sharing sidebar signup skip social sponsor sponsored
     subscribe toolbar widget widgets""".split())
+READER_NAMES = frozenset("comment comments disqus replies respond".split())
+#: A name that starts so tells what a box has around or in it, and one that starts like an article names its own heading.
+STATES = frozenset("has with without no is not show hide".split())
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
 ARTICLE = frozenset(("article", "main"))
+#: A box with a dropped name stays if it holds all articles of the page or, where none is marked, this share of its text.
+MOST_TEXT = 0.9
 #: A sibling of the best container stays if it has this share of its score, or few enough links.
 SIBLING_SHARE, MOST_LINKS = 0.2, 0.5
 
@@ -52,9 +58,23 @@ class Node:
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    in_doubt: bool = False
 
 
-def _is_dropped(tag: str, attributes: str, parent: Node) -> bool:
+def _is_named_dropped(values: dict[str, str], in_article: bool) -> tuple[bool, bool]:
+    """Whether a class or id name stands for something beside the article, and whether for readers' comments."""
+    beside = readers = False
+    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
+        words = re.findall(r"[a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        if words and words[0] not in STATES:
+            found = DROPPED_NAMES.intersection(words)
+            beside |= bool(found - {"header"} if in_article or words[0] in ARTICLE_NAMES else found)
+            readers |= not READER_NAMES.isdisjoint(words)
+    return beside, readers
+
+
+def _is_dropped(tag: str, attributes: str, parent: Node) -> bool | None:
+    """Whether an element goes with all it holds; None if only its name says so."""
     if tag in DROPPED:
         return True
     while parent.parent and parent.tag not in ARTICLE:
@@ -63,11 +83,32 @@ def _is_dropped(tag: str, attributes: str, parent: Node) -> bool:
         return True
     if not attributes.strip():
         return False
-    values = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
-    if re.search(r"(?:^|\s)hidden(?:\s|$)", ATTRIBUTE.sub(" ", attributes)) or re.search(r"display\s*:\s*none", values.get("style", "")):
+    values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
+    if re.search(r"(?:^|\s)hidden(?:\s|$)", ATTRIBUTE.sub(" ", attributes)) or re.search(r"display\s*:\s*none", values.get("style", "").lower()):
         return True
-    names = set(re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{values.get('class', '')} {values.get('id', '')}")))
-    return tag not in ("html", "body", *ARTICLE) and (values.get("role") in DROPPED_ROLES or bool(names & DROPPED_NAMES))
+    if tag in ("html", "body", *ARTICLE):
+        return False
+    beside, readers = _is_named_dropped(values, parent.tag in ARTICLE)
+    return True if readers or values.get("role", "").lower() in DROPPED_ROLES else None if beside else False
+
+
+def _settle_doubts(root: Node) -> None:
+    """Drops the boxes that only their names speak against, but for those that hold the page's article."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [c for c in node.children if isinstance(c, Node)]
+    if not any(node.in_doubt for node in nodes):
+        return
+    size, articles = {}, {}
+    for node in reversed(nodes):
+        inner = [c for c in node.children if isinstance(c, Node)]
+        size[id(node)] = sum(len(c.strip()) for c in node.children if isinstance(c, str)) + sum(size[id(c)] for c in inner)
+        articles[id(node)] = (node.tag in ARTICLE) + sum(articles[id(c)] for c in inner)
+    for node in nodes:
+        marked = articles[id(root)]
+        holds_it = articles[id(node)] == marked if marked else size[id(node)] >= MOST_TEXT * size[id(root)]
+        if node.in_doubt and not holds_it:
+            node.children = []
 
 
 def parse(page: str) -> Node:
@@ -111,10 +152,11 @@ def parse(page: str) -> Node:
         elif dropped and tag not in VOID:
             skipping, depth = tag, 1
         elif not dropped:
-            node = Node(tag, here)
+            node = Node(tag, here, in_doubt=dropped is None)
             here.children.append(node)
             if tag not in VOID and not m[3].endswith("/"):
                 here = node
+    _settle_doubts(root)
     return root
 
 
@@ -201,7 +243,12 @@ def main_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
-    """`pages` with `out_col`, the main text of each; null and empty pages give an empty text."""
+    """`pages` with `out_col`, the main text of each.
+
+    Null and empty pages, and those without an article, give an empty text. Pages may be of any length.
+    Repeated rows each keep theirs, all other columns stay, and one called like `out_col` is replaced.
+    An empty table gives an empty result.
+    """
     ship_library(pages.sparkSession)
 
     @F.arrow_udf("string")

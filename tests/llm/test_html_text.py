@@ -23,6 +23,13 @@ CASES = {
     "cut off": (f"<article><p>{LONG}</p><p>Unfinished &am", f"{LONG}\nUnfinished &am"),
     "hidden": ("<article><p hidden>no</p><p style='display: none'>no</p><p>yes</p></article>", "yes"),
     "text only": ("just words", "just words"),
+    "named after its sidebar": (f"<div id='content' class='has-sidebar'><p>{LONG}</p><div class=sidebar>Side</div></div>", LONG),
+    "layout around the article": (f"<div class='layout with-sidebar'><article><p>{LONG}</p></article><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    "menu around everything": (f"<div class='menu'><article><p>{LONG}</p></article></div><div class='menu'><p>Home</p></div>", LONG),
+    "heading in a named box": (f"<article><div class='article-header'><h1>Head</h1></div><p>{LONG}</p></article>", f"Head\n{LONG}"),
+    "heading without an article": (f"<div class=post><div class='postHeader'><h1>Head</h1></div><p>{LONG}</p></div>", f"Head\n{LONG}"),
+    "more comments than text": (f"<div class=post><p>{LONG}</p></div><div id=comments>{f'<article><p>{LONG}</p></article>' * 9}</div>", LONG),
+    "stray quotes": (f"""<article><p class="a""><b title='>'>{LONG}</b></p><p class='x'' id="y">End</p></article>""", f"{LONG}\nEnd"),
     "nothing": ("<html><body><nav>a</nav></body></html>", ""),
 }
 
@@ -35,7 +42,7 @@ def test_main_text(name):
 
 def test_table_with_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (2, "", "x"), (3, "<div>" * 20_000 + "deep", None), (4, "<p>a" * 20_000, "y")]
-    docs = spark.createDataFrame(rows, "page_id long, html string, url string")
+    docs = spark.createDataFrame([(*r, "old") for r in rows], "page_id long, html string, url string, text string")
     got = sorted((r.page_id, r.text) for r in extract_text(docs).collect())
     assert got[:4] == [(1, ""), (2, ""), (2, ""), (3, "deep")] and got[4][1].count("a") == 20_000
     assert extract_text(docs.limit(0)).collect() == []
