@@ -1,8 +1,8 @@
 """Renders conversations as chat training examples, once from each participant's side.
 
 For every participant, the dialogue is written with that speaker as the assistant and all others
-as named users. Only the speaker's own messages are marked to be learned. A long dialogue gives
-several examples, each of which goes on from all that was said before.
+as named users. Only the speaker's own messages are marked to be learned. Offsets are running sums
+over a dialogue's messages, so time and output grow with its length, however long it is.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from fieldvalue.llm.common import table
 
 #: A message is START, its role line, its text and END. Texts can't contain either marker.
 START, END = "<|im_start|>", "<|im_end|>\n"
-#: Turns that one example adds at most; longer conversations continue in further parts.
-PART_TURNS = 256
 SYSTEM = "system"
 
 
@@ -24,52 +22,35 @@ def _clean(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|", "< |")
 
 
-def render(turns: Column, speaker: Column) -> Column:
-    """The chat text and the learned ranges (start, end; code points) of an array of (role, text)."""
-    def walk(acc: Column, turn: Column) -> Column:
-        own = turn["role"] == speaker
-        head = F.when(own, "assistant").when(turn["role"] == SYSTEM, SYSTEM).otherwise(
-            F.concat(F.lit("user name="), turn["role"]))
-        opening = F.concat(F.lit(START), head, F.lit("\n"))
-        start = acc["at"] + F.length(opening)
-        end = start + F.length(turn["text"]) + len(END)
-        mask = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(acc["pieces"], F.array(F.concat(opening, turn["text"], F.lit(END)))).alias("pieces"),
-                        F.when(own, F.concat(acc["learned"], F.array(mask))).otherwise(acc["learned"]).alias("learned"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"),
-                     F.array().cast("array<struct<start:int,end:int>>").alias("learned"))
-    return F.aggregate(turns, start, walk, lambda a: F.struct(F.array_join(a["pieces"], "").alias("text"), a["learned"].alias("learned")))
-
-
 def perspectives(conversations: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                  text_col: str = "text") -> DataFrame:
-    """One row per conversation, part and participant: conv_id, part, speaker, text, learned, n_turns.
-
-    `text` is the conversation up to the end of the part. `learned` holds the character ranges to train
-    on, end markers included; they and `n_turns` cover the turns of the part, not the earlier ones that
-    lead up to it. Every participant sees every part, also those without a word of their own. System messages stay
-    what they are and have no perspective of their own. A null or blank role is called "unknown",
-    white space in names becomes an underscore, and a null text is empty. Repeated rows count once;
-    different messages of the same turn follow each other by role and text. Turns without a number
-    come in a last part. An empty table gives an empty result.
+    """One row per conversation and participant: conv_id, speaker, text, learned, n_turns.
+
+    `text` is the whole conversation from the speaker's side, and `learned` the character ranges to train
+    on, end markers included. System messages stay what they are and have no perspective of their own. A
+    null or blank role is called "unknown", white space in names becomes an underscore, and a null text is
+    empty. Repeated rows count once; different messages of the same turn follow each other by role and
+    text. Turns without a number come last. Messages may be of any length; other columns are ignored,
+    whatever their names. An empty table gives an empty result.
     """
     role = F.regexp_replace(F.trim(F.coalesce(F.col(role_col).cast("string"), F.lit(""))), r"\s+", "_")
     rows = conversations.select(
         F.col(id_col).alias("conv_id"), F.col(turn_col).cast("long").alias("turn"),
         F.when(role == "", "unknown").otherwise(_clean(role)).alias("role"),
         _clean(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text")).distinct()
-    part = F.floor(F.col("turn") / PART_TURNS).cast("long")
-    grouped = rows.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     speakers = rows.filter(F.col("role") != SYSTEM).select(F.col("conv_id").alias("speaks_in"), F.col("role").alias("speaker")).distinct()
-    parts = grouped.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in"))).withColumn("chat", render(F.col("turns"), F.col("speaker")))
-    earlier = Window.partitionBy("conv_id", "speaker").orderBy(F.asc_nulls_last("part")).rowsBetween(Window.unboundedPreceding, -1)
-    told = parts.select("conv_id", "part", "speaker", "chat", F.size("turns").alias("n_turns"),
-                        F.array_join(F.collect_list("chat.text").over(earlier), "").alias("before"))
-    shift = F.length("before")
-    learned = F.transform("chat.learned", lambda m: F.struct((m["start"] + shift).alias("start"), (m["end"] + shift).alias("end")))
-    return told.select(F.col("conv_id").alias(id_col), "part", "speaker", F.concat("before", "chat.text").alias("text"),
-                       learned.alias("learned"), "n_turns")
+    own = F.col("role") == F.col("speaker")
+    head = F.when(own, "assistant").when(F.col("role") == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), "role"))
+    sides = rows.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaks_in"))).withColumn(
+        "message", F.concat(F.lit(START), head, F.lit("\n"), "text", F.lit(END)))
+    order = Window.partitionBy("conv_id", "speaker").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    end = F.sum(F.length("message")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    placed = sides.withColumn("end", end).withColumn("start", F.when(own, F.col("end") - F.length("text") - len(END)))
+    told = placed.groupBy("conv_id", "speaker").agg(F.sort_array(F.collect_list(F.struct("end", "start", "message"))).alias("told"))
+    learned = F.filter("told", lambda m: m["start"].isNotNull())
+    return told.select(F.col("conv_id").alias(id_col), "speaker", F.array_join("told.message", "").alias("text"),
+                       F.transform(learned, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias("learned"),
+                       F.size("told").alias("n_turns"))
 
 
 def conversation_perspectives(spark, base: str) -> DataFrame:

@@ -27,19 +27,10 @@ def test_round_trip_from_each_side(spark):
 
 
 def test_long_and_empty_conversations(spark):
-    rows = [(1, t, "ab"[t % 2], str(t), None) for t in range(600)] + [(1, None, "a", "late", None)]
-    got = cf.perspectives(spark.createDataFrame(rows, SCHEMA)).filter("speaker = 'a'").orderBy(cf.F.asc_nulls_last("part")).collect()
-    assert [r.part for r in got] == [0, 1, 2, None]
-    assert [m[2] for r in got for m in read_back(r.text)[-r.n_turns:]] == [*map(str, range(600)), "late"]
-    assert [m[2] for m in read_back(got[-1].text)] == [*map(str, range(600)), "late"]
-    assert [r.text[m.start:m.end] for r in got for m in r.learned] == [f"{t}<|im_end|>\n" for t in [*range(0, 600, 2), "late"]]
-    assert cf.perspectives(spark.createDataFrame([], SCHEMA)).collect() == []
-
-
-def test_later_parts_know_what_came_before(spark):
-    rows = [(None, 0, "system", "Be kind", None), (None, 1, "carol", "hi", None)] + [(None, t, "ab"[t % 2], str(t), None) for t in range(2, 300)]
-    got = {(r.speaker, r.part): r for r in cf.perspectives(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert set(got) == {(s, p) for s in ("a", "b", "carol") for p in (0, 1)}
-    for (speaker, part), r in got.items():
-        assert [m[2] for m in read_back(r.text)] == [row[3] for row in rows[:256 if part == 0 else 300]]
-        assert r.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n") and (speaker, part, len(r.learned)) != ("carol", 1, 1)
+    rows = [(None, t, "ab"[t % 2], str(t), None) for t in range(20_000)] + [(None, None, "a", "late " * 100_000, None), (None, -1, "system", "first", None)]
+    got = {r.speaker: r for r in cf.perspectives(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for speaker, r in got.items():
+        assert [m[2] for m in read_back(r.text)] == ["first", *map(str, range(20_000)), "late " * 100_000]
+        assert [r.text[m.start:m.end] for m in r.learned][:2] == [f"{t + (speaker == 'b')}<|im_end|>\n" for t in (0, 2)]
+        assert (r.n_turns, len(r.learned)) == (20_002, 10_000 + (speaker == "a"))
+    assert set(got) == {"a", "b"} and cf.perspectives(spark.createDataFrame([], SCHEMA)).collect() == []
