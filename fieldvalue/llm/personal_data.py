@@ -49,6 +49,7 @@ UP_TO_255 = "^0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"
 PLAIN_SCORE, CHECKED_SCORE, CONTEXT_BONUS = 0.5, 0.8, 0.2
 #: Characters before and after a span that are searched for confirming words.
 BEFORE, AFTER = 40, 20
+SUM_BLOCK = 256
 
 
 def _digits(text: Column) -> Column:
@@ -91,31 +92,51 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def running_sums(sizes: Column) -> Column:
+    """The sum of an array's numbers up to each one, itself included.
+
+    Sums are taken within blocks and over blocks, as each step of one long run would copy all before it.
+    """
+    def upto(values: Column, start: Column) -> Column:
+        sums = F.aggregate(values, F.array(start), lambda done, v: F.concat(done, F.array(F.element_at(done, -1) + v)))
+        return F.slice(sums, 2, F.size(values))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0), lambda a, v: a + v)
+
+    def in_blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(SUM_BLOCK))
+        blocks = F.transform(starts, lambda at: F.slice(values, at, SUM_BLOCK))
+        ends = upto(F.transform(blocks, total), F.lit(0))
+        return F.flatten(F.zip_with(blocks, ends, lambda block, end: upto(block, end - total(block))))
+
+    # As the only element of an outer array, `sizes` is computed once and not for each block.
+    return F.flatten(F.transform(F.array(sizes), in_blocks))
+
+
 def _spans(kind: str, hits: Column, gaps: Column) -> Column:
     """The valid matches as structs; `gaps` are the texts between them, one more than `hits`."""
-    words = F.lit(KINDS[kind][2])
     base = CHECKED_SCORE if kind in ("card", "iban") else PLAIN_SCORE
+    before, after = F.slice(gaps, 1, F.size(hits)), F.slice(gaps, 2, F.size(hits))
+    ends = running_sums(F.zip_with(before, hits, lambda gap, match: F.length(gap) + F.length(match)))
 
-    def walk(acc: Column, i: Column) -> Column:
-        before, match, after = F.get(gaps, i), F.get(hits, i), F.get(gaps, i + 1)
-        start = acc["at"] + F.length(before)
-        near = F.lower(F.concat(F.right(before, F.lit(BEFORE)), F.lit(" "), F.left(after, F.lit(AFTER))))
-        score = F.lit(base) + F.when(F.regexp_like(near, words), CONTEXT_BONUS).otherwise(0.0)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(match)).alias("end"),
-                        match.alias("text"), score.alias("score"))
-        found = F.when(_valid(kind, match), F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
-        return F.struct((start + F.length(match)).alias("at"), found.alias("found"))
+    def span(m: Column) -> Column:
+        near = F.lower(F.concat(F.right(m["before"], F.lit(BEFORE)), F.lit(" "), F.left(m["after"], F.lit(AFTER))))
+        score = F.lit(base) + F.when(F.regexp_like(near, F.lit(KINDS[kind][2])), CONTEXT_BONUS).otherwise(0.0)
+        return F.struct(F.lit(kind).alias("kind"), (m["end"] - F.length(m["match"])).alias("start"), m["end"].alias("end"),
+                        m["match"].alias("text"), score.alias("score"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS_TYPE).alias("found"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, walk, lambda acc: acc["found"])
+    matches = F.arrays_zip(before.alias("before"), hits.alias("match"), after.alias("after"), ends.alias("end"))
+    return F.transform(F.filter(matches, lambda m: _valid(kind, m["match"])), span)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "personal_data") -> DataFrame:
     """`docs` with `out_col`: an array of (kind, start, end, text, score), by kind and start.
 
     Kinds are email, ip, card, phone and iban. A match that fails its check is dropped and not
-    tried again shorter. Null and empty texts give an empty array. All columns of `docs` stay;
-    one of the same name as `out_col` is replaced.
+    tried again shorter. Null and empty texts give an empty array. Texts may be of any length; time
+    grows in proportion. Repeated rows each keep theirs. All columns of `docs` stay; one of the same
+    name as `out_col` is replaced. An empty table gives an empty result.
     """
     body = free_name(docs, "body")
     df = docs.withColumn(body, text_or_empty(text_col))

@@ -73,3 +73,12 @@ def test_clashing_columns_and_digest(spark, tmp_path):
     assert rows[1].base_sha256 == hashlib.sha256(b"email:0:5").hexdigest() and rows[1].spans == "email:0:5"
     assert rows[2].base_sha256 == hashlib.sha256(b"").hexdigest() and rows[2].n_email == 0
     assert pd_.find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_many_finds_and_repeated_rows(spark):
+    text = "mail x@a.bc now " * 30_000
+    docs = spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id long, text string")
+    found = [r.personal_data for r in pd_.find_personal_data(docs).orderBy("doc_id").collect()]
+    assert found[0] == found[1] and found[2] == []
+    assert [s.start for s in found[0]] == list(range(5, len(text), 16)) and all(text[s.start:s.end] == "x@a.bc" for s in found[0])
+    assert pd_.find_personal_data(docs.limit(0)).collect() == []
