@@ -41,6 +41,8 @@ NAMES = {
 PHRASES = ["{}", "Licensed under the {}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}",
            "This file is licensed under the terms of the {}", "Distributed under the {}",
            "Available under the {}", "Provided under the {}"]
+#: What is said of a licence by its identifier.
+SHORT_PHRASES = ["{} licensed", "License: {}", "Licensed under {}", "Released under {}"]
 #: What source files say in their head comments.
 GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
               "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
@@ -98,12 +100,16 @@ TEXTS = [
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 SIMILAR_FROM = 0.8
 #: Every statement holds one of these; texts without any are not looked at further.
-ANCHORS = ("licen", "permission", "redistribution", "cc by", "cc-by", "cc0", "apache-2", "bsd-2", "bsd-3", "gpl-2", "gpl-3", "mpl-2")
+ANCHORS = ("licen", "permission", "redistribution", "cc by", "cc-by", "cc0", "apache-2", "bsd-2", "bsd-3", "gpl", "mpl-2")
 #: Weight of a word that a statement does not have. A bare name is only a statement if little else is said.
 OTHER_WORD, OTHER_WORD_BY_NAME = 0.2, 5.0
 #: Lines or sentences that are compared together, and how many are looked at in one go.
 WINDOWS, UNITS_AT_ONCE = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48), 512
-UNIT = re.compile(r"(?<=[.;:!?])\s+|\n")
+#: Sentences and lines; the second of two licences that one sentence names stands for itself.
+UNIT = re.compile(r"(?<=[.;!?])\s+|(?<=:)(?<!licen[cs]e:)(?<!identifier:)\s+|\n|"
+                  r"\s+(?:or|and)\s+(?=(?:the\s+)?(?:MIT|ISC|BSD|GNU|[AL]?GPL|MPL|Apache|Mozilla|CC|Creative)\b)|,?\s+(?=at your option)", re.I)
+#: Short names of the GNU licences, such as GPLv3 or "LGPL 2.1".
+GNU_NAME = re.compile(r"\b([al]?gpl)(?:\s?[v-]\.?\s?|,?\s(?:version\s)?)?([23])(\.[01])?(?![\w])")
 TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: Words that a statement can't do without, as they say that it is one or tell licences apart.
 SAYING = {"licensed", "released", "distributed", "available", "provided", "spdx-license-identifier"}
@@ -111,7 +117,8 @@ TELLING = {"general", "lesser", "affero", "mozilla", "apache", "noncommercial",
 
 
 def _words(text: str) -> list[str]:
-    return TERM.findall(text.lower().replace("licence", "license"))
+    low = text.lower().replace("licence", "license")
+    return TERM.findall(GNU_NAME.sub(lambda m: f"{m[1]}-{m[2]}{m[3] or '.0'}", low) if "gpl" in low else low)
 
 
 def _terms(words: list[str]) -> list[str]:
@@ -125,6 +132,7 @@ class Templates:
     def __init__(self):
         texts = [(i, p.format(n), "name" if p == "{}" else "phrase") for i, names in NAMES.items() for n in names for p in PHRASES]
         texts += [(i, i, "name") for i in NAMES if "-" in i]
+        texts += [(i, p.format(i), "phrase") for i in NAMES for p in SHORT_PHRASES]
         texts += [(i, f"SPDX-License-Identifier: {i}{end}", "phrase") for i in NAMES
                   for end in (("", "-only", "-or-later") if "GPL" in i else ("",))]
         texts += [(i, t, "phrase") for i, t in NOTICES.items()] + [(i, t, "heading") for i, (t, _) in HEADINGS.items()]
@@ -224,7 +232,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
 
     A struct of `own` (license, similarity, statement), `from_dir` and `inherited`. Files with a
     statement of their own inherit nothing. A licence file counts for its directory and all below;
-    of several in one directory all licences count. A null path is in no directory and inherits
+    of several in one directory all licences count. Texts may be of any length. A null path is in no directory and inherits
     nothing. Null and empty texts state nothing. All columns and repeated rows of `files` stay.
     """
     ship_library(files.sparkSession)

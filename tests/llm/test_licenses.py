@@ -46,3 +46,14 @@ def test_statements_among_other_words_and_over_lines():
             ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["GPL-2.0"]),
             ("You need a license to drive to MIT. The MIT License is popular among developers.", [])]:
         assert [s["license"] for s in licenses.templates().find(text)] == names, text
+
+
+def test_short_and_double_statements():
+    # Made-up sentences around real licence names.
+    said = {"This project is MIT licensed.": ["MIT"], "License: MIT": ["MIT"], "GPLv3": ["GPL-3.0"], "License: GPL v3 or later": ["GPL-3.0"],
+            "Licensed under LGPL 2.1": ["LGPL-2.1"], "Apache License, Version 2.0 or MIT license": ["Apache-2.0", "MIT"],
+            "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+            "Dual licensed under MIT and GPL-3.0": ["GPL-3.0", "MIT"], "I went to MIT and liked it": [], "MIT": [],
+            "The license of the car, and MIT students": [], "This code is free. GPL is a word.": []}
+    found = licenses.templates()
+    assert {text: [s["license"] for s in found.find(text)] for text in said} == said
