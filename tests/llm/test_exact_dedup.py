@@ -49,3 +49,14 @@ def test_directory_splits_only_overfull_buckets(spark):
     rows = directory.collect()
     assert len({r.slot for r in rows}) == len(rows)
     assert max(r.depth for r in rows) == bits > min(r.depth for r in rows)
+
+
+def test_entries_lie_in_the_buckets_that_the_directory_names(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "concat('text ', id % 1000) AS text")
+    index = exact_dedup.build_index(docs, bucket_entries=50)
+    entries = index.entries.collect()
+    assert len(entries) == 1000 and {e.group_size for e in entries} == {3} and {e.chain for e in entries} == {1}
+    named = index.with_bucket(index.entries.select("key", "bucket"), bucket="named").collect()
+    assert len(named) == 1000 and all(r.named == r.bucket for r in named)
+    sizes = [sum(e.bucket == b for e in entries) for b in {e.bucket for e in entries}]
+    assert len(sizes) > 10 and max(sizes) <= 50
