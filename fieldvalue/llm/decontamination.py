@@ -33,7 +33,8 @@ SCORE_FROM = 0.6
 #: Shingle length, and the share of an item's shingles that a document must hold.
 SHINGLE_WORDS, OVERLAP_FROM = 5, 0.8
 BLOCK_ENTRIES, BLOCK_GROUPS = 16, 64
-#: Items in one index at most; larger benchmarks are searched index by index in the same pass.
+#: Items in one index at most; larger benchmarks are searched index by index in the same pass,
+#: with word weights of the whole benchmark, so the split changes no result.
 INDEX_ITEMS = 20_000
 K1, B = 1.2, 0.75
 #: Text bytes that are searched at once, which bounds a task's memory.
@@ -104,32 +105,53 @@ def _among(keys: np.ndarray, wanted: np.ndarray, size: int) -> np.ndarray:
     return marked[keys]
 
 
+def item_entries(text: str | None) -> tuple[list[Counter], list[set[str]]]:
+    """The word counts of an item's index entries, and the shingles of its question and its answer."""
+    split = [words_of(pa.array([part], pa.string()))[0].to_pylist() for part in question_and_answer(text or "")]
+    words = split[0] + split[1]  # a short answer is checked together with the words before it
+    pieces = max(1, math.ceil(len(words) / ENTRY_WORDS))
+    bags = [Counter(words[len(words) * i // pieces:len(words) * (i + 1) // pieces]) for i in range(pieces if words else 0)]
+    return bags, [_shingles(split[0]), _shingles(words[-max(SHINGLE_WORDS, len(split[1])):])]
+
+
+class WordSpread:
+    """In how many of a benchmark's entries each word occurs, how many entries there are, and their words."""
+
+    def __init__(self) -> None:
+        self.entries, self.words, self.holding = 0, 0, Counter()
+
+    def add(self, items: list[tuple]) -> WordSpread:
+        for _, text in items:
+            for bag in item_entries(text)[0]:
+                self.entries += 1
+                self.words += sum(bag.values())
+                self.holding.update(bag.keys())
+        return self
+
+
 class ItemIndex:
-    """A block-max BM25 index of benchmark items, given as (id, text)."""
+    """A block-max BM25 index of benchmark items, given as (id, text), which may be a part of those in `spread`."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], spread: WordSpread | None = None):
         self.ids = [i for i, _ in items]
+        spread = spread or WordSpread().add(items)
         entries, self.parts = [], []
         for place, (_, text) in enumerate(items):
-            split = [words_of(pa.array([part], pa.string()))[0].to_pylist() for part in question_and_answer(text or "")]
-            words = split[0] + split[1]  # a short answer is checked together with the words before it
-            self.parts.append([_shingles(split[0]), _shingles(words[-max(SHINGLE_WORDS, len(split[1])):])])
-            pieces = max(1, math.ceil(len(words) / ENTRY_WORDS))
-            for i in range(pieces if words else 0):
-                entries.append((place, Counter(words[len(words) * i // pieces:len(words) * (i + 1) // pieces])))
-        spread = Counter(w for _, bag in entries for w in bag)
-        mean = sum(sum(bag.values()) for _, bag in entries) / max(1, len(entries))
+            bags, shingles = item_entries(text)
+            entries += [(place, bag) for bag in bags]
+            self.parts.append(shingles)
+        mean = spread.words / max(1, spread.entries)
         scored = []
         for place, bag in entries:
             norm = K1 * (1 - B + B * sum(bag.values()) / mean)
-            parts = {w: math.log(1 + (len(entries) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm)
+            parts = {w: math.log(1 + (spread.entries - spread.holding[w] + 0.5) / (spread.holding[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                      for w, n in bag.items()}
             total = sum(parts.values())
             scored.append((total, place, {w: v / total for w, v in parts.items()}))
         scored.sort(key=lambda e: e[:2])  # entries of like length share a block, which keeps its maxima low
         self.owner = np.array([place for _, place, _ in scored], np.int64)
         self.blocks = math.ceil(len(scored) / BLOCK_ENTRIES)
-        self.words = pa.array(sorted(spread), pa.string())
+        self.words = pa.array(sorted({w for _, bag in entries for w in bag}), pa.string())
         term = {w: i for i, w in enumerate(self.words.to_pylist())}
         postings, maxima = defaultdict(list), defaultdict(dict)
         for e, (_, _, parts) in enumerate(scored):
@@ -231,6 +253,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", id_col
                item_text_col: str = "text", out_col: str = "leaks") -> DataFrame:
     """`docs` with `out_col`: the items each text gives away, with score and overlaps, by item.
 
+    A column of that name is replaced. Texts of any length are searched whole.
+
     Items without words, null ones included, match nothing; nor do texts without words. Repeated
     items are reported once. The items are read in parts of about INDEX_ITEMS, each indexed
     and broadcast on its own.
@@ -240,11 +264,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", id_col
         F.trim("text") != "").distinct()
     id_type = distinct.schema["id"].dataType
     parts = max(1, math.ceil(distinct.count() / INDEX_ITEMS))
-    found = []
-    for part in range(parts):
+
+    def part_items(part: int) -> list[tuple]:
         rows = distinct.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0], r[1]))))
+        return sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0], r[1]))
 
+    spread = WordSpread()
+    for part in range(parts):
+        spread.add(part_items(part))
+    found = []
+    for part in range(parts):
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(part_items(part), spread))
         found.append(_searcher(index, id_type)(text_or_empty(text_col)))
     return docs.withColumn(out_col, F.array_sort(F.concat(*found)))
 

@@ -73,3 +73,16 @@ def test_odd_tables_and_split_indexes(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*range(300), 900, 901} - {d for d, _ in planted}) + [901]
     assert dc.drop_leaks(docs, bench.limit(0)).count() == docs.count()
     assert dc.drop_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_splitting_the_index_changes_no_score(spark, monkeypatch):
+    items, texts, _ = make(4)
+    docs = spark.createDataFrame([*enumerate(texts), (900, " ".join(texts) * 5)], "doc_id long, text string")  # and a very long one
+    bench = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return {(r.doc_id, x.item_id): round(x.score, 9) for r in dc.find_leaks(docs, bench).collect() for x in r.leaks}
+
+    whole = found()
+    monkeypatch.setattr(dc, "INDEX_ITEMS", 25)
+    assert found() == whole and whole
