@@ -20,7 +20,8 @@ from fieldvalue.llm.common import WORD, cut, free_name, table, text_or_empty
 
 #: Blocks over all sources at most (one per source at least), and documents in a block at least.
 MAX_BLOCKS, BLOCK_DOCS = 65_536, 32
-#: Words that a shard aims at, and shards at most.
+#: Words that a shard aims at, and shards at most. Where shards must be larger, each is laid out in
+#: pieces of about that size, so no task grows with the corpus.
 SHARD_WORDS, MAX_SHARDS = 4_000_000, 4_096
 #: Sources whose blocks are small enough in number to broadcast.
 MAX_BROADCAST_SOURCES = 65_536
@@ -192,7 +193,9 @@ def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float],
          source_col: str = "source", out_col: str = "mix") -> DataFrame:
     """`docs` with `out_col`: a struct of size, source_size, target and the `draws` of each row.
 
-    Sizes count words. Each draw is one use of the document, with its shard and a place in it.
+    Sizes count words. Each draw is one use of the document, with its shard, a place in it and the
+    piece of the shard that this place lies in. Texts of any length count whole; a column called
+    `out_col` is replaced.
     A null source is a source; null and empty texts have size 0 and may be drawn, which adds
     nothing. Rows that repeat an id are drawn together. An empty table gives an empty result.
     The same rows and seed give the same draws.
@@ -209,7 +212,9 @@ def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float],
     plan = _block_plan(rows, weights, share, max_repeats)
     takes = _takes(plan, *_last_documents(rows, plan, few_sources), seed)
     words = plan.groupBy("tag").agg(F.first("target").alias("t")).agg(F.sum("t")).first()[0] or 0
-    dealt = _deal(takes, max(1, min(MAX_SHARDS, math.ceil(words / SHARD_WORDS))), seed)
+    shards = max(1, min(MAX_SHARDS, math.ceil(words / SHARD_WORDS)))
+    pieces = max(1, math.ceil(words / shards / SHARD_WORDS))
+    dealt = _deal(takes, shards, seed)
 
     uses = dealt.groupBy("tag", "block").agg(F.collect_list(F.struct("shard", "pass", "keys")).alias("takes"))
     tag, block, key, mixed = (free_name(docs, n) for n in ("mix_tag", "mix_block", "mix_key", "mix_plan"))
@@ -221,7 +226,13 @@ def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float],
     keyed = docs.withColumn(key, row_key).withColumn(tag, _source_tag(F.col(source_col))).withColumn(
         block, F.pmod(F.col(key), F.lit(slots)))
     mine = F.filter(F.col(mixed)["takes"], lambda t: F.col(key).between(t["keys"]["from_key"], t["keys"]["to_key"]))
-    draws = F.transform(mine, lambda t: F.struct(t["shard"].alias("shard"), F.xxhash64(F.col(key), t["shard"], t["pass"]).alias("place")))
+
+    def placed_draw(take: Column) -> Column:
+        place = F.xxhash64(F.col(key), take["shard"], take["pass"])
+        piece = F.floor((place / float(1 << 64) + 0.5) * pieces).cast("int")  # a run of the shard's places
+        return F.struct(take["shard"].alias("shard"), piece.alias("piece"), place.alias("place"))
+
+    draws = F.transform(mine, placed_draw)
     return keyed.join(placed, [tag, block]).withColumn(out_col, F.struct(
         size.alias("size"), F.col(mixed)["source_size"].alias("source_size"), F.col(mixed)["target"].alias("target"),
         draws.alias("draws"))).drop(tag, block, key, mixed)
@@ -230,13 +241,13 @@ def draw(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float],
 def mix(docs: DataFrame, weights: Sequence[float] | Mapping[str | None, float], **options) -> DataFrame:
     """The mixed corpus: one row of `docs` for each draw, with mix_shard and mix_place.
 
-    The rows of a shard lie together, in the order of mix_place, which is a random one. Options
-    and odd cases are those of `draw`.
+    The rows of a shard lie together, in the order of mix_place, which is a random one; those of a
+    large shard lie in several partitions, each a run of places. Options and odd cases are those of `draw`.
     """
-    out, shard, place = (free_name(docs, n) for n in ("mix", "mix_shard", "mix_place"))
+    out, shard, piece, place = (free_name(docs, n) for n in ("mix", "mix_shard", "mix_piece", "mix_place"))
     drawn = draw(docs, weights, out_col=out, **options).select(*docs.columns, F.explode(F.col(out)["draws"]).alias(out))
-    return drawn.withColumn(shard, F.col(out)["shard"]).withColumn(place, F.col(out)["place"]).drop(out).repartition(
-        shard).sortWithinPartitions(shard, place)
+    dealt = drawn.withColumns({c: F.col(out)[n] for c, n in ((shard, "shard"), (piece, "piece"), (place, "place"))})
+    return dealt.drop(out).repartition(shard, piece).sortWithinPartitions(shard, place).drop(piece)
 
 
 #: Weights of the sources in code-point order, repeating, and the mix's size against all words.

@@ -77,3 +77,17 @@ def test_odd_tables(spark):
     assert len(out) == 5 and out[0].asDict().keys() == {"doc_id", "text", "source", "mix_key", "block", "mix"}
     assert all(r.mix.size * len(r.mix.draws) <= 2 * r.mix.size for r in out)
     assert mixing.mix(spark.createDataFrame(rows[:2], schema), (5, 2, 1)).count() >= 0
+
+
+def test_large_shards_lie_in_pieces_that_are_runs_of_places(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    monkeypatch.setattr(mixing, "MAX_SHARDS", 3)
+    docs = spark.createDataFrame([(i, "w " * 10, "s") for i in range(1500)] + [(-1, "w " * 100_000, None)], "doc_id long, text string, source string")
+    draws = [d for r in mixing.draw(docs, {"s": 1.0}, share=0.1).collect() for d in r.mix.draws]
+    pieces = collections.defaultdict(list)
+    for d in draws:
+        pieces[d.shard, d.piece].append(d.place)
+    assert len(draws) >= 1000 and {s for s, _ in pieces} == {0, 1, 2} and max(p for _, p in pieces) >= 5
+    runs = sorted((s, min(places), max(places), p) for (s, p), places in pieces.items())
+    assert all(a[2] < b[1] and a[3] < b[3] for a, b in zip(runs, runs[1:]) if a[0] == b[0])
+    assert max(map(len, pieces.values())) < 5 * len(draws) / len(pieces)
