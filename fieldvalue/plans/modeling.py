@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldvalue import config
 from fieldvalue.model import booster
+from fieldvalue.model.explain import explain
 from fieldvalue.model.scorers import expected_points as score_rows
 from fieldvalue.operators import attribution, features, reports
 from fieldvalue.operators.scenarios import scenario_feature_rows
@@ -93,7 +94,7 @@ FIRST_BOOSTING_ROUND_SQL = first_boosting_round_sql(FEATURE_VECTORS_SQL)
 
 def model_path(spark: SparkSession, base: str, params: config.BoostParams, data: str | None = None) -> str:
     """Where the model for these deliveries and parameters lives in the shared folder."""
-    key = json.dumps({"data": data or tables.data_key(spark, base),
+    key = json.dumps({"data": data or tables.data_key(spark, base), "format": booster.MODEL_FORMAT,
                       "params": {k: (list(v) if isinstance(v, tuple) else v)
                                  for k, v in asdict(params).items()}}, sort_keys=True)
     return state_path(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:16])
@@ -206,6 +207,11 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     return importance_frame(spark, trained_model(spark, base))
 
 
+def play_explanations(spark: SparkSession, base: str, params: config.BoostParams = config.BoostParams()) -> DataFrame:
+    """How much every feature moved the model's margin of each class, for each test-season play."""
+    return explain(feature_table(spark, base, config.TEST_SEASONS), trained_model(spark, base, params))
+
+
 def model_scenario_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Values the states of `scenario_states` across their yard lines with the model."""
     model = trained_model(spark, base)
