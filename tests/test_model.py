@@ -79,6 +79,24 @@ def test_scoring_matches_local_prediction(spark, sf001, uninterrupted):
     assert np.allclose([r["ep_new"] for r in rows], ep, atol=1e-9)
 
 
+def test_each_split_sums_its_lighter_child_alone():
+    params = config.BoostParams(max_depth=2, subsample=1.0, colsample_bytree=1.0, features=("a", "b", "c"))
+    rng = np.random.default_rng(5)
+    bins = np.asfortranarray(rng.integers(0, (3, 2, 3_000), (9_000, 3)).astype(np.int16))
+    plain = booster.Block(bins, rng.integers(0, 7, 9_000).astype(np.int8), np.ones(9_000, bool), np.arange(9_000),
+                          np.asfortranarray(rng.normal(size=(9_000, 7))))
+    bundled = plain._replace(bundles=booster.bundle_features(bins))
+    assert [set(b.features) for b in bundled.bundles] == [{0, 1}]
+    trees = booster.RoundTrees.empty(7, 2)
+    trees.feat[:, 0], trees.cover[:, 1], trees.cover[:, 2] = 0, 1, 2  # bin 0 of the first feature goes left
+    lighter = dict(booster.level_histograms(bundled, trees, 1, 1, params, 3_000))
+    same = dict(booster.level_histograms(plain, trees, 1, 1, params, 3_000))
+    alone = dict(booster.level_histograms(plain._replace(is_train=bins[:, 0] == 0), booster.RoundTrees.empty(7, 2), 0, 1, params, 3_000))
+    assert set(lighter) == set(same) == set(alone) and len(alone) == 21
+    for key, hist in alone.items():
+        assert hist.shape == (2, 1, 3_000) and (lighter[key] == hist).all() and (same[key] == hist).all()
+
+
 def test_other_parameters_refuse_the_folder(spark, sf001):
     path = fresh_path(spark, "test-params")
     modeling.fit(spark, sf001, SMALL, path=path, stop_after=1)
