@@ -136,6 +136,13 @@ def test_versions_tell_nulls_apart(spark):
     assert (found["n_rows"], found["n_versions"]) == (3, 2)
 
 
+def test_duplicate_keys_are_counted_without_copying_rows(spark, capsys):
+    found = quality.duplicate_play_keys(spark.createDataFrame(delivery() * 3, schema.PLAYS))
+    assert {(r["n_rows"], r["n_deliveries"], r["n_versions"]) for r in found.collect()} == {(3, 1, 1)}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_rewritten_splits_leave_nothing_behind(spark, game):
     path = fresh_path(spark, "splits-test")
     rows = features.prepare_features(game)
