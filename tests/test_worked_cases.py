@@ -143,6 +143,14 @@ def test_duplicate_keys_are_counted_without_copying_rows(spark, capsys):
     assert "Expand" not in capsys.readouterr().out
 
 
+def test_running_totals_read_their_input_once(spark, capsys):
+    rows = spark.range(1, 5).selectExpr("id % 2 AS k", "id AS at", "id * 10 AS v")
+    totals = sequence.running_totals(rows, ["k"], "at", ["v"])
+    assert sorted((r["at"], r["cum_v"], r["all_v"]) for r in totals.collect()) == [(1, 10, 40), (2, 20, 60), (3, 40, 40), (4, 60, 60)]
+    totals.explain()
+    assert "Range (" not in capsys.readouterr().out
+
+
 def test_rewritten_splits_leave_nothing_behind(spark, game):
     path = fresh_path(spark, "splits-test")
     rows = features.prepare_features(game)
