@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from fieldvalue import config
@@ -97,6 +98,18 @@ def test_each_split_sums_its_lighter_child_alone():
         assert hist.shape == (2, 1, 3_000) and (lighter[key] == hist).all() and (same[key] == hist).all()
 
 
+def test_training_rows_are_kept_small_and_uncompressed(spark, sf001, monkeypatch):
+    kept, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: kept.append((rdd, level)) or persist(rdd, level))
+    found, build = [], booster.build_blocks
+    monkeypatch.setattr(booster, "build_blocks", lambda *args: found.append(build(*args)) or found[0])
+    modeling.fit(spark, sf001, SMALL, path=fresh_path(spark, "test-blocks"), stop_after=1)
+    assert len(kept) == 2 and all(level.deserialized for _, level in kept)
+    block = found[0].first()
+    a_row = sum(column[:1].nbytes for column in (*block.columns, block.y, block.is_train, block.row_hash, block.margins, block.drawn))
+    assert a_row <= 22 + 1 + 1 + 8 + 56 + 1
+
+
 def test_other_parameters_refuse_the_folder(spark, sf001):
     path = fresh_path(spark, "test-params")
     modeling.fit(spark, sf001, SMALL, path=path, stop_after=1)
