@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -110,6 +112,28 @@ def test_training_rows_are_kept_small_and_uncompressed(spark, sf001, monkeypatch
     assert a_row <= 22 + 1 + 1 + 8 + 56 + 1
 
 
+def test_scoring_needs_no_memory_for_each_row_and_tree(uninterrupted):
+    meta = dataclasses.replace(uninterrupted.model.meta, best_round=120)
+    model = booster.BoostedModel(meta, uninterrupted.model.rounds * 20)
+    x = np.random.default_rng(3).integers(0, 100, (20_000, len(config.FEATURES))).astype(float)
+    x[::7, 1] = np.nan
+    tracemalloc.start()
+    got = model.predict_margins(x)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 5 * x.nbytes
+
+    def walk(trees, c, row):
+        node = 0
+        while (f := trees.feat[c, node]) >= 0:
+            node = 2 * node + 1 + int(row[f] > trees.threshold[c, node])
+        return trees.value[c, node]
+
+    for i in range(0, 70, 7):
+        want = [sum(walk(trees, c, x[i]) for trees in model.used_rounds()) for c in range(7)]
+        assert got[i] == pytest.approx(want, abs=1e-12)
+
+
 def test_other_parameters_refuse_the_folder(spark, sf001):
     path = fresh_path(spark, "test-params")
     modeling.fit(spark, sf001, SMALL, path=path, stop_after=1)
