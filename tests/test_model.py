@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
+import gc
 import math
+import threading
 import tracemalloc
 
 import numpy as np
@@ -15,7 +17,8 @@ from fieldvalue import config
 from fieldvalue.model import booster
 from fieldvalue.model.scorers import expected_points
 from fieldvalue.plans import modeling
-from fieldvalue.session import fresh_path
+from fieldvalue.session import fresh_path, keep_loaded_modules
+from fieldvalue.sources import store
 
 SMALL = config.BoostParams(num_rounds=6, max_depth=3, checkpoint_every=2)
 
@@ -205,3 +208,36 @@ def test_resume_training_history_matches_and_fills_the_model_folder(spark, sf001
     assert [tuple(r) for r in history] == [tuple(h) for h in uninterrupted.history]
     again = modeling.fit(spark, sf001, params)
     assert again.history == uninterrupted.history
+
+
+def test_a_round_is_written_while_the_next_one_grows(spark, sf001, uninterrupted, monkeypatch):
+    growing, grow, write = threading.Event(), booster.grow_round, store.write_text
+
+    def watched_grow(state, params, round_, *rest):
+        if round_ == 2:
+            growing.set()
+        return grow(state, params, round_, *rest)
+
+    def late_write(session, path, text):
+        assert "00001.json" not in path or growing.wait(60)
+        write(session, path, text)
+
+    monkeypatch.setattr(booster, "grow_round", watched_grow)
+    monkeypatch.setattr(store, "write_text", late_write)
+    path = fresh_path(spark, "test-writes")
+    assert modeling.fit(spark, sf001, SMALL, path=path, stop_after=3).history == uninterrupted.history[:3]
+    assert len(booster.BoostedModel.load(spark, path).rounds) == 3
+
+
+def test_blocks_that_outnumber_the_cores_fill_them_evenly(spark, sf001, monkeypatch):
+    assert [booster.whole_waves(n, 8) for n in (1, 7, 8, 9, 16, 19)] == [1, 7, 8, 16, 16, 24]
+    found, build = [], booster.build_blocks
+    monkeypatch.setattr(booster, "build_blocks", lambda *args: found.append(build(*args)) or found[0])
+    monkeypatch.setattr(booster, "state_partitions", lambda rows, cores: cores + 1)
+    modeling.fit(spark, sf001, SMALL, path=fresh_path(spark, "test-waves"), stop_after=1)
+    assert found[0].getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_workers_do_not_search_loaded_modules_for_garbage(spark):
+    kept = spark.sparkContext.parallelize([0], 1).map(lambda _: (keep_loaded_modules(), gc.get_freeze_count())[1]).first()
+    assert kept > 10_000
