@@ -241,3 +241,11 @@ def test_blocks_that_outnumber_the_cores_fill_them_evenly(spark, sf001, monkeypa
 def test_workers_do_not_search_loaded_modules_for_garbage(spark):
     kept = spark.sparkContext.parallelize([0], 1).map(lambda _: (keep_loaded_modules(), gc.get_freeze_count())[1]).first()
     assert kept > 10_000
+
+
+def test_resuming_prepares_the_rows_once(spark, sf001, uninterrupted, monkeypatch):
+    made, table = [], modeling.feature_table
+    monkeypatch.setattr(modeling, "feature_table", lambda *args: made.append(args) or table(*args))
+    history = modeling.resume_training(spark, sf001, stop_after=2, params=SMALL).collect()
+    assert [tuple(r) for r in history] == [tuple(h) for h in uninterrupted.history]
+    assert len(made) == 1
