@@ -249,3 +249,16 @@ def test_resuming_prepares_the_rows_once(spark, sf001, uninterrupted, monkeypatc
     history = modeling.resume_training(spark, sf001, stop_after=2, params=SMALL).collect()
     assert [tuple(r) for r in history] == [tuple(h) for h in uninterrupted.history]
     assert len(made) == 1
+
+
+def test_model_roundtrip_scores_one_reading_of_the_rows(spark, sf001, uninterrupted, monkeypatch):
+    def tables_read(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    monkeypatch.setattr(modeling, "trained_model", lambda *args: uninterrupted.model)
+    val = modeling.feature_table(spark, sf001, config.VALIDATION_SEASONS)
+    both = modeling.model_roundtrip(spark, sf001)
+    rows = both.collect()
+    assert both.columns == ["game_id", "play_id", "ep_before", "ep_after"]
+    assert len(rows) == val.count() > 0 and all(r["ep_before"] == r["ep_after"] for r in rows)
+    assert tables_read(both) == tables_read(val) > 0
